@@ -90,9 +90,10 @@ ALL_TABLE_CTES = ",\n".join([COUNTED_CTES, LINES_CTE, USERS_CTE, CART_PRODUCTS_C
                              CARTS_CTE, TRANSACTIONS_CTE, ENRICHED_CTE])
 
 
-def with_tables(select: str) -> str:
-    """A complete statement: every table CTE, then ``select``."""
-    return f"WITH {ALL_TABLE_CTES}\n{select}"
+def with_tables(select: str, extra_ctes: str = "") -> str:
+    """A complete statement: every table CTE, any ``extra_ctes``, then ``select``."""
+    extra = f",\n{extra_ctes}" if extra_ctes else ""
+    return f"WITH {ALL_TABLE_CTES}{extra}\n{select}"
 
 
 def mean_half_up_sql(total: str, count: str) -> str:
