@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlake.operators.ordering import first_listing
 from basketlake.plans.tables import ShopTables
-from basketlake.session import checkpoint_root
+from basketlake.session import materialize
 
 
 # ---------------------------------------------------------------- co-purchase
@@ -66,16 +66,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     Label propagation with pointer jumping: every round a node takes the
     least label among itself and its neighbours, then the label of its
     label. Each round is a pair of joins and an aggregate, and its result
-    is checkpointed to the shared checkpoint folder so lineage stays short
-    and a lost executor does not replay earlier rounds.
+    is written to the shared checkpoint folder so lineage stays short and a
+    lost executor does not replay earlier rounds.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
             .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
             .filter(F.col("a") != F.col("b")).distinct())
-    labels = (both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label"))
-              .withColumnRenamed("a", "node").checkpoint())
+    both = materialize(both, "graph-edges")
+    labels = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label"))
+                         .withColumnRenamed("a", "node"), "graph-labels")
     for _ in range(max_iterations):
         spread = both.join(labels.withColumnRenamed("node", "a"), "a").select(
             F.col("b").alias("node"), "label")
@@ -83,7 +82,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         jump = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_via")),
                          "label", "left")
         step = jump.select("node", F.least("label", F.coalesce("_via", "label")).alias("label"))
-        step = step.checkpoint()
+        step = materialize(step, "graph-labels")
         changed = step.join(labels.withColumnRenamed("label", "_old"), "node").filter(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = step

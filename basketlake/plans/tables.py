@@ -21,6 +21,7 @@ from basketlake.functions.text import (path_piece, strip_whitespace, THUMBNAIL_C
                                        thumbnail_too_short)
 from basketlake.operators.nested import explode_lines
 from basketlake.operators.ordering import first_by_order
+from basketlake.session import materialize
 from basketlake.sources.feeds import counted_feed
 
 # Products enter the product dimension only when priced strictly above this.
@@ -248,7 +249,42 @@ class ShopTables:
     def enriched(self) -> DataFrame:
         return self._get("enriched", lambda: enriched_transactions(self.lines, self.products))
 
+    # Tables whose built copy the properties above reuse.
+    _SHARED = {"users_table": "users", "products_table": "products", "carts_table": "lines",
+               "user_transactions": "transactions", "enriched_transactions": "enriched"}
+    # What each table is built from.
+    DEPENDS = {"user_transactions": ["users_table", "carts_table"],
+               "enriched_transactions": ["carts_table", "products_table"],
+               "user_summaries": ["users_table", "carts_table"],
+               "category_sales_summary": ["carts_table", "products_table"],
+               "cart_details": ["user_transactions"]}
+    ORDER = ["users_table", "products_table", "carts_table", "user_transactions", "enriched_transactions",
+             "user_summaries", "category_sales_summary", "cart_details"]
+
+    def materialize_feeds(self) -> None:
+        """Compute the counted feeds once and keep them as written tables."""
+        for feed in ("users_feed", "products_feed", "carts_feed"):
+            self._cache[feed] = materialize(getattr(self, feed), f"counted-{feed}")
+
+    def materialize(self, names) -> dict[str, DataFrame]:
+        """Build the named tables (and what they are built from) once each, as written tables."""
+        needed, stack = set(), list(names)
+        while stack:
+            name = stack.pop()
+            if name not in needed:
+                needed.add(name)
+                stack.extend(self.DEPENDS.get(name, []))
+        for name in self.ORDER:
+            if name in needed and f"table:{name}" not in self._cache:
+                built = materialize(self.table(name), name)
+                self._cache[f"table:{name}"] = built
+                if name in self._SHARED:
+                    self._cache[self._SHARED[name]] = built
+        return {name: self._cache[f"table:{name}"] for name in names}
+
     def table(self, name: str) -> DataFrame:
+        if f"table:{name}" in self._cache:
+            return self._cache[f"table:{name}"]
         builders = {
             "users_table": lambda: self.users,
             "products_table": lambda: self.products,

@@ -86,3 +86,16 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return os.fspath(path)
+
+
+def materialize(df, job: str):
+    """Write ``df`` once to a fresh folder under the shared checkpoint root and read it back.
+
+    This cuts lineage like ``DataFrame.checkpoint`` but computes the plan
+    exactly once (a reliable checkpoint of an uncached plan computes it
+    twice) and survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_location(spark, job)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
