@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 def latest_landings(feed: DataFrame) -> DataFrame:
     """One row per page: the ``fetch_id`` of its latest landing.
 
-    A narrow aggregate (three columns) with map-side combining, so many
-    landings of one page collapse before the shuffle.
+    Rows are first reduced to one per (page, fetch_id) by a hash aggregate
+    over three narrow columns (combined map-side); the ordered choice among a
+    page's few landings then runs on that small result.
     """
-    return (feed.groupBy("page")
+    per_landing = feed.groupBy("page", "fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
+    return (per_landing.groupBy("page")
             .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_latest"))
             .select("page", F.col("_latest.fetch_id").alias("fetch_id")))
 

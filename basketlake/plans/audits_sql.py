@@ -89,3 +89,28 @@ WHERE EXISTS (SELECT 1 FROM cu WHERE cu.id = ut.user_id)
   AND NOT EXISTS (SELECT 1 FROM cc WHERE cc.userId = ut.user_id)""")
 
 CURRENT_LANDING_SQL = with_tables("SELECT * FROM cc")
+
+
+def _differing(cols) -> str:
+    """SQL list of the column names whose values are not all equal within the group."""
+    items = ", ".join(
+        f"CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{c}' END"
+        for c in sorted(cols))
+    return f"list_sort(list_filter([{items}], lambda x: x IS NOT NULL))"
+
+
+_USER_CONTENT = ["firstName", "lastName", "gender", "age", "email", "username", "role", "address"]
+_PRODUCT_CONTENT = ["title", "description", "category", "brand", "price", "discountPercentage", "rating",
+                    "stock", "tags", "sku", "thumbnail", "meta"]
+
+
+def _conflicts(feed: str, cte: str, cols) -> str:
+    tuple_cols = ", ".join(cols)
+    return f"""SELECT '{feed}' AS feed, id, count(DISTINCT ({tuple_cols})) AS listings,
+       arg_min(page, (page, pos)) AS kept_page, arg_min(pos, (page, pos)) AS kept_pos,
+       {_differing(cols)} AS differing
+FROM {cte} GROUP BY id HAVING count(DISTINCT ({tuple_cols})) >= 2"""
+
+
+DEDUP_CONFLICTS_SQL = with_tables(
+    _conflicts("users", "cu", _USER_CONTENT) + "\nUNION ALL\n" + _conflicts("products", "cp", _PRODUCT_CONTENT))

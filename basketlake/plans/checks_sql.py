@@ -19,9 +19,28 @@ _REQ = [("users", "id", "cu", "id"), ("products", "id", "cp", "id"), ("carts", "
         ("carts", "products", "cc", "products")]
 _LINE_REQ = ["id", "title", "price", "quantity", "thumbnail"]
 
-REQUIRED_FIELDS_CHECK_SQL = with_tables("\nUNION ALL\n".join(
+REQUIRED_FIELDS_SELECT = "\nUNION ALL\n".join(
     [f"SELECT '{feed}' AS feed, '{field}' AS field, count(*) FILTER (WHERE {col} IS NULL) AS missing, "
      f"min(id) FILTER (WHERE {col} IS NULL) AS example_id FROM {cte}" for feed, field, cte, col in _REQ]
     + [f"SELECT 'carts', 'products.{f}', count(*) FILTER (WHERE line.{f} IS NULL), "
        f"min(id) FILTER (WHERE line.{f} IS NULL) "
-       f"FROM (SELECT id, unnest(products) AS line FROM cc WHERE products IS NOT NULL)" for f in _LINE_REQ]))
+       f"FROM (SELECT id, unnest(products) AS line FROM cc WHERE products IS NOT NULL)" for f in _LINE_REQ])
+
+REQUIRED_FIELDS_CHECK_SQL = with_tables(REQUIRED_FIELDS_SELECT)
+
+_PROFILED = {
+    "users": ("cu", ["id", "firstName", "lastName", "gender", "age", "email", "username", "role", "address"],
+              {"firstName", "lastName", "gender", "email", "username", "role"}),
+    "products": ("cp", ["id", "title", "description", "category", "brand", "price", "discountPercentage",
+                        "rating", "stock", "tags", "sku", "thumbnail", "meta"],
+                 {"title", "description", "category", "brand", "sku", "thumbnail"}),
+    "carts": ("cc", ["id", "userId", "total", "discountedTotal", "products"], set()),
+}
+
+NULL_PROFILE_SQL = with_tables("\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(DISTINCT {c}) AS distinct_values, "
+    + (f"CAST(min(length({c})) AS INTEGER) AS min_length, CAST(max(length({c})) AS INTEGER) AS max_length "
+       if c in text else "CAST(NULL AS INTEGER) AS min_length, CAST(NULL AS INTEGER) AS max_length ")
+    + f"FROM {cte}"
+    for feed, (cte, cols, text) in _PROFILED.items() for c in cols))

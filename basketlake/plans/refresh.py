@@ -35,9 +35,24 @@ def table_location(target: str, table: str) -> str:
     return f"{target.rstrip('/')}/{table}"
 
 
-def publish(df: DataFrame, target: str, table: str) -> None:
-    """Replace one target table with ``df``."""
-    df.write.mode("overwrite").parquet(table_location(target, table))
+# Keys the stored reporting tables are sorted by when sorted output is asked for (NULLs last).
+SORT_KEYS = {"user_transactions": "user_id", "user_summaries": "user_id", "cart_details": "cart_id"}
+
+
+def publish(df: DataFrame, target: str, table: str, sort: bool = False) -> None:
+    """Replace one target table with ``df``.
+
+    ``target`` is a folder (each table a Parquet dataset below it) or a JDBC
+    URL (each table written through Spark's ``jdbc`` writer in overwrite
+    mode). With ``sort`` the rows are range-partitioned and sorted by the
+    table's key, NULLs last.
+    """
+    if sort and table in SORT_KEYS:
+        df = df.orderBy(F.col(SORT_KEYS[table]).asc_nulls_last())
+    if target.startswith("jdbc:"):
+        df.write.format("jdbc").option("url", target).option("dbtable", table).mode("overwrite").save()
+    else:
+        df.write.mode("overwrite").parquet(table_location(target, table))
 
 
 def built_tables(spark: SparkSession, location: str, names) -> tuple[T.ShopTables, dict[str, DataFrame]]:
@@ -133,8 +148,9 @@ def full_refresh(spark: SparkSession, location: str, target: str,
     """Rebuild all eight tables from the landed feeds at ``location`` into ``target``.
 
     All tables are built and written to the shared checkpoint folder first,
-    then every check runs (keys, text and money limits, required feed
-    fields). Only when no table has a violation are all eight published;
+    then every check runs: keys of all tables, text and money limits of the
+    reporting tables, and required fields of each feed (charged to the base
+    table built from it). Only when no table has a violation are all eight published;
     otherwise none is, and every target table keeps its previous contents.
     Publishing overwrites each table from its built copy, so a rerun after a
     stop part-way through publishing leaves exactly the tables of a clean run.
@@ -146,6 +162,8 @@ def full_refresh(spark: SparkSession, location: str, target: str,
     counts = {}
     for table in ALL_TABLES:
         rows, long_rows, keys = _check_counts(built[table], table)
+        if table in BASE_TABLES:
+            long_rows = 0  # base tables are checked like a load: keys and required fields only
         counts[table] = (rows, long_rows + keys + missing_by_table.get(table, 0))
     ok = all(v == 0 for _, v in counts.values())
     if ok:
