@@ -8,7 +8,8 @@ The rows that count are those of each page's latest landing -- greatest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,12 +29,41 @@ def latest_landings(feed: DataFrame) -> DataFrame:
 def current_rows(feed: DataFrame) -> DataFrame:
     """The counted rows of a landed feed: latest landing per page, copies once.
 
-    The latest landings are semi-joined back on (page, fetch_id): the join
-    key spreads a page with many landings over several partitions, and
-    adaptive execution broadcasts the landing list when its measured size
-    is small. Rows equal in (fetch_id, pos) are copies by the landing
-    contract, so deduplicating on (page, pos) keeps one of identical rows.
+    For a feed read straight from files, wide rows are scanned once and
+    never shuffled. Narrow aggregates over the landing columns find the
+    exceptions -- landings that are not their page's latest, and all but one
+    copy of each (fetch_id, pos) stored more than once, the copy kept being
+    the first by file and row position -- and anti-joins remove them.
+    Adaptive execution broadcasts an exception list when its measured size
+    is small (the usual case: few pages are re-landed or written twice) and
+    uses a shuffle join otherwise. Rows equal in (fetch_id, pos) are copies
+    by the landing contract, so keeping any one of them is exact.
+
+    Other DataFrames (a streamed micro-batch, rows built in memory) have no
+    file positions and are deduplicated with a shuffle on (page, pos).
     """
+    try:
+        located = feed.select("*", F.col("_metadata.file_path").alias("_file"),
+                              F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return _current_rows_shuffled(feed)
+    columns = feed.columns
+    narrow = located.select("page", "fetch_id", "pos", "fetched_at", "_file", "_row")
+    latest = latest_landings(narrow)
+    stale = (narrow.select("page", "fetch_id").distinct()
+             .join(latest, ["page", "fetch_id"], "left_anti"))
+    copied = (narrow.groupBy("fetch_id", "pos").agg(F.count("*").alias("_n"))
+              .filter(F.col("_n") > 1).select("fetch_id", "pos"))
+    first_copy = Window.partitionBy("fetch_id", "pos").orderBy("_file", "_row")
+    dropped = (narrow.join(copied, ["fetch_id", "pos"], "left_semi")
+               .withColumn("_k", F.row_number().over(first_copy))
+               .filter(F.col("_k") > 1).select("_file", "_row"))
+    return (located.join(stale, ["page", "fetch_id"], "left_anti")
+            .join(dropped, ["_file", "_row"], "left_anti")
+            .select(*columns))
+
+
+def _current_rows_shuffled(feed: DataFrame) -> DataFrame:
     columns = feed.columns
     kept = feed.join(latest_landings(feed), ["page", "fetch_id"], "left_semi").select(*columns)
     return kept.dropDuplicates(["page", "pos"])
