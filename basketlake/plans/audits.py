@@ -107,9 +107,16 @@ def category_mismatch_audit(carts_feed: DataFrame, products_feed: DataFrame) ->
 
 
 def repeated_cart_listings(carts_feed: DataFrame) -> DataFrame:
-    """Cart ids with two or more counted rows, their pages, and whether the rows are identical."""
+    """Cart ids with two or more counted rows, their pages, and whether the rows are identical.
+
+    Repeated ids are found by a narrow count first; only their rows are
+    compared whole.
+    """
     compared = [c for c in carts_feed.columns if c not in ("page", "pos")]
-    return (carts_feed.groupBy(F.col("id").alias("cart_id"))
+    repeated_ids = (carts_feed.groupBy("id").agg(F.count("*").alias("_n"))
+                    .filter(F.col("_n") > 1).select("id"))
+    listed = carts_feed.join(repeated_ids, "id", "left_semi")
+    return (listed.groupBy(F.col("id").alias("cart_id"))
             .agg(F.count("*").alias("listings"),
                  F.array_sort(F.collect_set("page")).alias("pages"),
                  (F.count_distinct(F.struct(*compared)) == 1).alias("identical"))

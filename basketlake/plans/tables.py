@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from basketlake.functions.money import mean_round_half_up, mean_round_twice
 from basketlake.functions.text import (path_piece, strip_whitespace, THUMBNAIL_CATEGORY_PIECE,
                                        thumbnail_too_short)
-from basketlake.operators.nested import explode_lines
-from basketlake.operators.ordering import first_by_order
+from basketlake.operators.nested import explode_lines, stub_rows
+from basketlake.operators.ordering import first_by_order, first_listing
 from basketlake.session import materialize
 from basketlake.sources.feeds import counted_feed
 
@@ -62,23 +62,22 @@ def carts_table(carts: DataFrame) -> DataFrame:
 def users_table(users: DataFrame, carts: DataFrame) -> DataFrame:
     """User dimension: feed users first (document order), then one stub per cart.
 
-    One row per user_id, the first candidate taken whole. Stubs carry the
-    cart's userId and NULL attributes; they only matter for buyers the feed
-    lacks. Text is kept exactly.
+    One row per user_id, the first candidate taken whole. A feed listing
+    always comes before any stub, and stubs (the cart's userId, every
+    attribute NULL) are all alike, so: each feed id keeps its first listing,
+    and the distinct userIds of carts that no feed row lists become stubs --
+    a NULL userId included, as one all-NULL row. Text is kept exactly.
     """
-    feed_rows = users.select(
+    first = first_listing(users.select("id", "firstName", "lastName", "gender", "age", "address",
+                                       "page", "pos"), "id")
+    feed_rows = first.select(
         F.col("id").alias("user_id"), F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "gender", "age",
         F.col("address.address").alias("street"), F.col("address.city").alias("city"),
-        F.col("address.postalCode").alias("postal_code"),
-        F.lit(0).alias("_source"), "page", "pos")
-    stubs = carts.select(
-        F.col("userId").alias("user_id"),
-        *[F.lit(None).cast(t).alias(c) for c, t in USER_ATTRIBUTES],
-        F.lit(1).alias("_source"), "page", "pos")
-    candidates = feed_rows.unionByName(stubs)
-    return first_by_order(candidates, ["user_id"], ["_source", "page", "pos"],
-                          [c for c, _ in USER_ATTRIBUTES])
+        F.col("address.postalCode").alias("postal_code"))
+    buyers = carts.select(F.col("userId").alias("user_id")).distinct()
+    unlisted = buyers.join(first.select(F.col("id").alias("user_id")), "user_id", "left_anti")
+    return feed_rows.unionByName(stub_rows(unlisted, "user_id", USER_ATTRIBUTES))
 
 
 # ---------------------------------------------------------------- products
