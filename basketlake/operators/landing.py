@@ -37,7 +37,7 @@ def current_rows(feed: DataFrame) -> DataFrame:
     Adaptive execution broadcasts an exception list when its measured size
     is small (the usual case: few pages are re-landed or written twice) and
     uses a shuffle join otherwise. Rows equal in (fetch_id, pos) are copies
-    by the landing contract, so keeping any one of them is exact.
+    by how pages are landed, so keeping any one of them is exact.
 
     Other DataFrames (a streamed micro-batch, rows built in memory) have no
     file positions and are deduplicated with a shuffle on (page, pos).

@@ -87,7 +87,7 @@ def cart_total_mismatch(carts_feed: DataFrame) -> DataFrame:
 def malformed_thumbnails(carts_feed: DataFrame, min_price=MIN_PRODUCT_PRICE) -> DataFrame:
     """Lines (carts each once) whose thumbnail yields no category; flags those that stop the build."""
     first = first_listing(carts_feed, "id")
-    lines = cart_lines(first)
+    lines = cart_lines(first, ("id", "price", "thumbnail"))
     return (lines.filter(thumbnail_malformed("thumbnail"))
             .select("cart_id", F.col("line_pos").cast("int").alias("line_pos"), "product_id", "price",
                     "thumbnail",
@@ -98,7 +98,7 @@ def category_mismatch_audit(carts_feed: DataFrame, products_feed: DataFrame) ->
     """Products whose thumbnail category differs from their first catalogue listing's category."""
     catalogue = (catalogue_first(products_feed).filter(F.col("category").isNotNull())
                  .select(F.col("id").alias("product_id"), F.col("category").alias("catalogue_category")))
-    lines = cart_lines(carts_feed).filter(~thumbnail_malformed("thumbnail"))
+    lines = cart_lines(carts_feed, ("id", "thumbnail")).filter(~thumbnail_malformed("thumbnail"))
     per_pair = (lines.select("product_id", thumbnail_category("thumbnail").alias("thumbnail_category"))
                 .groupBy("product_id", "thumbnail_category").agg(F.count("*").alias("lines")))
     joined = per_pair.join(catalogue, "product_id")
@@ -140,7 +140,7 @@ def _landing_summary(spark: SparkSession, location: str) -> DataFrame:
 def duplicate_page_landings(spark: SparkSession, location: str) -> DataFrame:
     """Pages stored more than once (by a later fetch or a repeated write) and their surplus rows.
 
-    Rows equal in (fetch_id, pos) are copies by the landing contract, so the
+    Rows equal in (fetch_id, pos) are copies (a repeated write stores a page again), so the
     distinct rows of a landing are its distinct positions; the work is a
     narrow aggregate per (page, fetch_id), never a comparison of whole rows.
     """

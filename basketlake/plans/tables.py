@@ -37,24 +37,33 @@ CART_COLUMNS = ["cart_id", "user_id", "product_id", "quantity", "price", "total_
 
 # ---------------------------------------------------------------- cart lines
 
-def cart_lines(carts: DataFrame) -> DataFrame:
+LINE_FIELDS = ("id", "title", "price", "quantity", "thumbnail")
+# Name of each line field in the exploded line table.
+LINE_COLUMN = {"id": "product_id", "title": "title", "price": "price", "quantity": "quantity",
+               "thumbnail": "thumbnail"}
+
+
+def cart_lines(carts: DataFrame, fields=LINE_FIELDS) -> DataFrame:
     """Counted carts exploded to lines, with document order kept.
 
-    Columns: cart_id, user_id, total_cart_value, page, pos, line_pos and
-    the line fields product_id, title, price, quantity, thumbnail.
+    Columns: cart_id, user_id, total_cart_value, page, pos, line_pos and the
+    requested line fields (product_id, title, price, quantity, thumbnail).
+    Only the requested fields are zipped from the ``products`` list, so the
+    Parquet scan reads just those nested columns. An empty or NULL list gives
+    no line.
     """
-    lines = explode_lines(carts, "products", ["id", "userId", "total", "page", "pos"])
+    zipped = F.arrays_zip(*[F.col(f"products.{f}") for f in fields])
+    lines = explode_lines(carts.withColumn("_lines", zipped), "_lines",
+                          ["id", "userId", "total", "page", "pos"])
     return lines.select(
         F.col("id").alias("cart_id"), F.col("userId").alias("user_id"),
         F.col("total").alias("total_cart_value"), "page", "pos", "line_pos",
-        F.col("line.id").alias("product_id"), F.col("line.title").alias("title"),
-        F.col("line.price").alias("price"), F.col("line.quantity").alias("quantity"),
-        F.col("line.thumbnail").alias("thumbnail"))
+        *[F.col(f"line.{f}").alias(LINE_COLUMN[f]) for f in fields])
 
 
 def carts_table(carts: DataFrame) -> DataFrame:
     """One row per cart line: no filter, no deduplication, NULLs passed through."""
-    return cart_lines(carts).select(*CART_COLUMNS)
+    return cart_lines(carts, ("id", "price", "quantity")).select(*CART_COLUMNS)
 
 
 # ---------------------------------------------------------------- users
@@ -83,7 +92,7 @@ def users_table(users: DataFrame, carts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- products
 
 def _qualifying_lines(carts: DataFrame, min_price) -> DataFrame:
-    lines = cart_lines(carts)
+    lines = cart_lines(carts, ("id", "title", "price", "thumbnail"))
     return lines.filter(F.col("price") > F.lit(min_price))
 
 
@@ -227,6 +236,12 @@ class ShopTables:
     def carts_feed(self) -> DataFrame:
         return self._get("carts_feed", lambda: counted_feed(self.spark, self.location, "carts"))
 
+    @property
+    def carts_lines_feed(self) -> DataFrame:
+        """Counted carts with only the line fields the line table needs (id, price, quantity)."""
+        return self._get("carts_lines_feed", lambda: counted_feed(
+            self.spark, self.location, "carts", ("id", "price", "quantity")))
+
     @property
     def users(self) -> DataFrame:
         return self._get("users", lambda: users_table(self.users_feed, self.carts_feed))
@@ -238,7 +253,9 @@ class ShopTables:
 
     @property
     def lines(self) -> DataFrame:
-        return self._get("lines", lambda: carts_table(self.carts_feed))
+        if "carts_feed" in self._cache:  # already built (or written) whole: reuse it
+            return self._get("lines", lambda: carts_table(self.carts_feed))
+        return self._get("lines", lambda: carts_table(self.carts_lines_feed))
 
     @property
     def transactions(self) -> DataFrame:

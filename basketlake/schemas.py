@@ -13,8 +13,9 @@ LANDING_COLUMNS = ["page", "pos", "fetch_id", "fetched_at"]
 _LANDING_DDL = "page bigint, pos int, fetch_id bigint, fetched_at timestamp"
 
 ADDRESS_DDL = "struct<address:string, city:string, state:string, postalCode:string, country:string>"
-CART_LINE_DDL = ("struct<id:bigint, title:string, price:decimal(18,2), quantity:bigint, "
-                 "discountPercentage:double, thumbnail:string>")
+CART_LINE_FIELDS = ("id:bigint, title:string, price:decimal(18,2), quantity:bigint, "
+                    "discountPercentage:double, thumbnail:string")
+CART_LINE_DDL = f"struct<{CART_LINE_FIELDS}>"
 META_DDL = "struct<createdAt:timestamp, updatedAt:timestamp, barcode:string>"
 
 USER_RECORD_DDL = (

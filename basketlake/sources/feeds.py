@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.operators.landing import current_rows
-from basketlake.schemas import FEED_DDL, FEED_TABLES
+from basketlake.schemas import CART_LINE_FIELDS, FEED_DDL, FEED_TABLES
 
 
 def table_path(location: str, table: str) -> str:
@@ -27,14 +27,25 @@ def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     return reader.parquet(table_path(location, table))
 
 
-def read_feed(spark: SparkSession, location: str, feed: str) -> DataFrame:
-    """All landed rows of a feed (``users``, ``products`` or ``carts``), every landing included."""
-    return read_table(spark, location, FEED_TABLES[feed])
+def read_feed(spark: SparkSession, location: str, feed: str, line_fields=None) -> DataFrame:
+    """All landed rows of a feed (``users``, ``products`` or ``carts``), every landing included.
 
+    For carts, ``line_fields`` narrows the declared line struct to the named
+    fields, so the scan reads only those nested columns (cart titles and
+    thumbnails are most of a cart's bytes and most jobs never use them).
+    """
+    table = FEED_TABLES[feed]
+    if feed == "carts" and line_fields is not None:
+        full = f"products array<struct<{CART_LINE_FIELDS}>>"
+        kept = ", ".join(f for f in CART_LINE_FIELDS.split(", ") if f.split(":")[0] in line_fields)
+        ddl = FEED_DDL[table].replace(full, f"products array<struct<{kept}>>")
+        return spark.read.schema(ddl).parquet(table_path(location, table))
+    return read_table(spark, location, table)
 
-def counted_feed(spark: SparkSession, location: str, feed: str) -> DataFrame:
+
+def counted_feed(spark: SparkSession, location: str, feed: str, line_fields=None) -> DataFrame:
     """The rows of a feed that count: each page's latest landing, exact copies once."""
-    return current_rows(read_feed(spark, location, feed))
+    return current_rows(read_feed(spark, location, feed, line_fields))
 
 
 def fetch_log(spark: SparkSession, location: str) -> DataFrame:

@@ -44,7 +44,7 @@ def streaming_carts_table(spark: SparkSession, location: str, work_root: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The cart line table maintained from streamed landings, with each line's page and pos."""
     stores = run_feeds(spark, location, ["carts"], work_root, max_files_per_trigger)
-    lines = T.cart_lines(stores["carts"].stored_rows())
+    lines = T.cart_lines(stores["carts"].stored_rows(), ("id", "price", "quantity"))
     return lines.select(*T.CART_COLUMNS, "page", "pos")
 
 
