@@ -255,7 +255,7 @@ def category_from_title(products_feed: DataFrame, holdout_modulus: int = 5) -> D
 # ---------------------------------------------------------------- jobs
 
 def product_pair_counts_job(spark: SparkSession, location: str) -> DataFrame:
-    return product_pair_counts(ShopTables(spark, location).carts_feed)
+    return product_pair_counts(ShopTables(spark, location).carts_with("id"))
 
 
 def category_pair_counts_job(spark: SparkSession, location: str) -> DataFrame:
@@ -264,7 +264,7 @@ def category_pair_counts_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def product_copurchase_components_job(spark: SparkSession, location: str) -> DataFrame:
-    return product_copurchase_components(ShopTables(spark, location).carts_feed)
+    return product_copurchase_components(ShopTables(spark, location).carts_with("id"))
 
 
 def user_top_category_job(spark: SparkSession, location: str) -> DataFrame:

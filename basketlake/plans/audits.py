@@ -204,16 +204,16 @@ def price_discrepancy_audit_job(spark: SparkSession, location: str) -> DataFrame
 
 
 def cart_total_mismatch_job(spark: SparkSession, location: str) -> DataFrame:
-    return cart_total_mismatch(ShopTables(spark, location).carts_feed)
+    return cart_total_mismatch(ShopTables(spark, location).carts_with("quantity", "price"))
 
 
 def malformed_thumbnails_job(spark: SparkSession, location: str) -> DataFrame:
-    return malformed_thumbnails(ShopTables(spark, location).carts_feed)
+    return malformed_thumbnails(ShopTables(spark, location).carts_with("id", "price", "thumbnail"))
 
 
 def category_mismatch_audit_job(spark: SparkSession, location: str) -> DataFrame:
     t = ShopTables(spark, location)
-    return category_mismatch_audit(t.carts_feed, t.products_feed)
+    return category_mismatch_audit(t.carts_with("id", "thumbnail"), t.products_feed)
 
 
 def repeated_cart_listings_job(spark: SparkSession, location: str) -> DataFrame:

@@ -326,7 +326,7 @@ def missing_reference_audit_job(spark: SparkSession, location: str) -> DataFrame
 
 
 def basket_size_distribution_job(spark: SparkSession, location: str) -> DataFrame:
-    return basket_size_distribution(ShopTables(spark, location).carts_feed)
+    return basket_size_distribution(ShopTables(spark, location).carts_with("quantity"))
 
 
 def cart_value_bands_job(spark: SparkSession, location: str) -> DataFrame:

@@ -236,11 +236,17 @@ class ShopTables:
     def carts_feed(self) -> DataFrame:
         return self._get("carts_feed", lambda: counted_feed(self.spark, self.location, "carts"))
 
+    def carts_with(self, *line_fields: str) -> DataFrame:
+        """Counted carts whose line structs carry only ``line_fields`` (a narrower scan)."""
+        if "carts_feed" in self._cache:  # already built (or written) whole: reuse it
+            return self.carts_feed
+        return self._get(f"carts_with:{','.join(line_fields)}", lambda: counted_feed(
+            self.spark, self.location, "carts", line_fields))
+
     @property
     def carts_lines_feed(self) -> DataFrame:
         """Counted carts with only the line fields the line table needs (id, price, quantity)."""
-        return self._get("carts_lines_feed", lambda: counted_feed(
-            self.spark, self.location, "carts", ("id", "price", "quantity")))
+        return self.carts_with("id", "price", "quantity")
 
     @property
     def users(self) -> DataFrame:
@@ -253,8 +259,6 @@ class ShopTables:
 
     @property
     def lines(self) -> DataFrame:
-        if "carts_feed" in self._cache:  # already built (or written) whole: reuse it
-            return self._get("lines", lambda: carts_table(self.carts_feed))
         return self._get("lines", lambda: carts_table(self.carts_lines_feed))
 
     @property
