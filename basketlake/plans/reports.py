@@ -274,8 +274,48 @@ def category_price_stats(products: DataFrame) -> DataFrame:
                       mean_round_half_up(F.col("_sum"), F.col("priced")).alias("avg_price"))
 
 
+def repeat_buyer_rate(users: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per buyer city: buyers, buyers with two or more distinct carts, and their share.
+
+    Built on ``purchaser_spend``, so each cart counts once per buyer however
+    many lines it has; buyers without a city form the NULL group.
+    """
+    spend = purchaser_spend(users, lines).filter(F.col("user_id").isNotNull())
+    return (spend.groupBy("city")
+            .agg(F.count("*").alias("buyers"), F.count_if(F.col("carts") >= 2).alias("repeat_buyers"))
+            .withColumn("repeat_share", (F.col("repeat_buyers") / F.col("buyers")).cast("double")))
+
+
+def cart_discount_bands(carts: DataFrame) -> DataFrame:
+    """Per value band of stated cart total (each cart id once): carts, stated and discounted value.
+
+    ``discount`` is the stated total minus the discounted total over carts
+    that state both; ``discount_share`` is that discount over their stated total.
+    """
+    first = first_cart_listings(carts.select("id", "total", "discountedTotal", "page", "pos"))
+    both = F.col("total").isNotNull() & F.col("discountedTotal").isNotNull()
+    per_band = (first.select(value_band(F.col("total")).alias("band"), "total", "discountedTotal",
+                             F.when(both, F.col("total")).alias("_t"),
+                             F.when(both, F.col("total") - F.col("discountedTotal")).alias("_d"))
+                .groupBy("band")
+                .agg(F.count("*").alias("carts"), F.sum("total").cast(REVENUE).alias("value"),
+                     F.sum("discountedTotal").cast(REVENUE).alias("discounted_value"),
+                     F.sum("_d").cast(REVENUE).alias("discount"), F.sum("_t").alias("_t")))
+    share = F.when(F.col("_t") != 0, F.col("discount").cast("double") / F.col("_t").cast("double"))
+    return per_band.select("band", "carts", "value", "discounted_value", "discount",
+                           share.alias("discount_share"))
+
+
 # ---------------------------------------------------------------- jobs
 
+def repeat_buyer_rate_job(spark: SparkSession, location: str) -> DataFrame:
+    t = ShopTables(spark, location)
+    return repeat_buyer_rate(t.users, t.lines)
+
+
+def cart_discount_bands_job(spark: SparkSession, location: str) -> DataFrame:
+    return cart_discount_bands(ShopTables(spark, location).carts_with("id"))
+
 def purchaser_spend_job(spark: SparkSession, location: str) -> DataFrame:
     t = ShopTables(spark, location)
     return purchaser_spend(t.users, t.lines)

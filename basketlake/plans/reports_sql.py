@@ -95,3 +95,21 @@ SELECT category, count(*) AS products, count(price) AS priced, min(price) AS min
        CAST(quantile_disc(price, 0.5) AS DECIMAL(18,2)) AS median_price, max(price) AS max_price,
        {mean_half_up_sql('sum(price)', 'count(price)')} AS avg_price
 FROM pt GROUP BY category""")
+
+REPEAT_BUYER_RATE_SQL = with_tables("""
+SELECT city, count(*) AS buyers, count(*) FILTER (WHERE carts >= 2) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE carts >= 2) AS DOUBLE) / count(*) AS repeat_share
+FROM spend WHERE user_id IS NOT NULL GROUP BY city""", _PER_BUYER_CART)
+
+CART_DISCOUNT_BANDS_SQL = with_tables(f"""
+SELECT band, carts, value, discounted_value, discount,
+       CASE WHEN t <> 0 THEN CAST(discount AS DOUBLE) / CAST(t AS DOUBLE) END AS discount_share
+FROM (SELECT CASE WHEN total < 0 THEN 'negative' WHEN total < 25 THEN '0-25' WHEN total < 50 THEN '25-50'
+                  WHEN total < 100 THEN '50-100' WHEN total < 250 THEN '100-250'
+                  WHEN total < 500 THEN '250-500' WHEN total < 1000 THEN '500-1000'
+                  WHEN total >= 1000 THEN '1000+' END AS band,
+             count(*) AS carts, CAST(sum(total) AS DECIMAL(38,2)) AS value,
+             CAST(sum(discountedTotal) AS DECIMAL(38,2)) AS discounted_value,
+             CAST(sum(total - discountedTotal) AS DECIMAL(38,2)) AS discount,
+             sum(total) FILTER (WHERE discountedTotal IS NOT NULL) AS t
+      FROM {FIRST_CARTS} GROUP BY 1)""")

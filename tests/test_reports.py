@@ -23,6 +23,8 @@ REPORTS = [
      reports_sql.BASKET_SIZE_DISTRIBUTION_SQL),
     ("cart_value_bands", reports.cart_value_bands_job, reports_sql.CART_VALUE_BANDS_SQL),
     ("category_price_stats", reports.category_price_stats_job, reports_sql.CATEGORY_PRICE_STATS_SQL),
+    ("repeat_buyer_rate", reports.repeat_buyer_rate_job, reports_sql.REPEAT_BUYER_RATE_SQL),
+    ("cart_discount_bands", reports.cart_discount_bands_job, reports_sql.CART_DISCOUNT_BANDS_SQL),
 ]
 
 
