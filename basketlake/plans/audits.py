@@ -26,12 +26,15 @@ def _content_columns(feed: DataFrame) -> list[str]:
 def dedup_conflicts_of(feed: DataFrame, feed_name: str) -> DataFrame:
     """Ids listed more than once with different content, for one counted feed.
 
-    Every id's listings are first reduced map-side to its count of distinct
-    contents and its first row; only ids with two or more contents are joined
-    back to their rows to name the columns that differ.
+    A narrow count finds the ids listed more than once; only their rows are
+    compared whole: reduced per id to the count of distinct contents and the
+    first row, then, for ids with two or more contents, joined back to their
+    rows to name the columns that differ.
     """
     content = _content_columns(feed)
     others = [c for c in content if c != "id"]
+    repeated = feed.groupBy("id").agg(F.count("*").alias("_n")).filter(F.col("_n") > 1).select("id")
+    feed = feed.join(repeated, "id", "left_semi")
     per_id = feed.groupBy("id").agg(
         F.count_distinct(F.struct(*others)).alias("listings"),
         F.min_by(F.struct(F.col("page").alias("kept_page"), F.col("pos").alias("kept_pos"),
