@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlake.operators.ordering import first_listing, later_listings
+
 
 def latest_landings(feed: DataFrame) -> DataFrame:
     """One row per page: the ``fetch_id`` of its latest landing.
@@ -26,9 +28,13 @@ def latest_landings(feed: DataFrame) -> DataFrame:
             .select("page", F.col("_latest.fetch_id").alias("fetch_id")))
 
 
-def current_rows(feed: DataFrame) -> DataFrame:
+def current_rows(feed: DataFrame, first_by: str | None = None) -> DataFrame:
     """The counted rows of a landed feed: latest landing per page, copies once.
 
+    With ``first_by``, only the first counted row (document order) of each
+    value of that column is kept; the later listings are found on the
+    narrow columns with the other exceptions.
+
     For a feed read straight from files, wide rows are scanned once and
     never shuffled. Narrow aggregates over the landing columns find the
     exceptions -- landings that are not their page's latest, and all but one
@@ -46,9 +52,11 @@ def current_rows(feed: DataFrame) -> DataFrame:
         located = feed.select("*", F.col("_metadata.file_path").alias("_file"),
                               F.col("_metadata.row_index").alias("_row"))
     except AnalysisException:
-        return _current_rows_shuffled(feed)
+        counted = _current_rows_shuffled(feed)
+        return first_listing(counted, first_by) if first_by else counted
     columns = feed.columns
-    narrow = located.select("page", "fetch_id", "pos", "fetched_at", "_file", "_row")
+    keys = [first_by] if first_by else []
+    narrow = located.select("page", "fetch_id", "pos", "fetched_at", "_file", "_row", *keys)
     latest = latest_landings(narrow)
     stale = (narrow.select("page", "fetch_id").distinct()
              .join(latest, ["page", "fetch_id"], "left_anti"))
@@ -58,9 +66,14 @@ def current_rows(feed: DataFrame) -> DataFrame:
     dropped = (narrow.join(copied, ["fetch_id", "pos"], "left_semi")
                .withColumn("_k", F.row_number().over(first_copy))
                .filter(F.col("_k") > 1).select("_file", "_row"))
-    return (located.join(stale, ["page", "fetch_id"], "left_anti")
-            .join(dropped, ["_file", "_row"], "left_anti")
-            .select(*columns))
+    counted = (located.join(stale, ["page", "fetch_id"], "left_anti")
+               .join(dropped, ["_file", "_row"], "left_anti"))
+    if first_by:
+        counted_narrow = (narrow.join(stale, ["page", "fetch_id"], "left_anti")
+                          .join(dropped, ["_file", "_row"], "left_anti")
+                          .select(first_by, "page", "pos"))
+        counted = counted.join(later_listings(counted_narrow, first_by), ["page", "pos"], "left_anti")
+    return counted.select(*columns)
 
 
 def _current_rows_shuffled(feed: DataFrame) -> DataFrame:

@@ -31,20 +31,30 @@ def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             .select(*keys, *[F.col(f"_first.{v}").alias(v) for v in values]))
 
 
+def later_listings(narrow: DataFrame, key: str, order: Sequence[str] = ("page", "pos")) -> DataFrame:
+    """Order values of every listing of a repeated key except its first.
+
+    ``narrow`` holds ``key`` and the ``order`` columns, which identify a row.
+    A narrow aggregate finds the repeated keys (nearly all keys are listed
+    once); only their listings are joined back.
+    """
+    order = list(order)
+    repeated = (narrow.groupBy(key).agg(F.count("*").alias("_n"), F.min(F.struct(*order)).alias("_first"))
+                .filter(F.col("_n") > 1).select(F.col(key).alias("_key"), "_first"))
+    return (narrow.join(repeated, F.col(key).eqNullSafe(F.col("_key")))
+            .filter(F.struct(*order) != F.col("_first"))
+            .select(*order))
+
+
 def first_listing(df: DataFrame, key: str, order: Sequence[str] = ("page", "pos")) -> DataFrame:
     """First row per key in document order, keeping every column (order columns included).
 
     ``order`` must identify a row (as (page, pos) does for counted feed rows).
-    Keys listed once -- nearly all of them -- pass straight through: a narrow
-    aggregate over the key and order columns finds the later listings of
-    repeated keys, and an anti-join (broadcast when adaptive execution
-    measures the list small) removes them, so whole rows are never shuffled.
+    Keys listed once -- nearly all of them -- pass straight through: the later
+    listings of repeated keys are found on the key and order columns alone and
+    removed by an anti-join (broadcast when adaptive execution measures the
+    list small), so whole rows are never shuffled.
     """
     order = list(order)
-    narrow = df.select(key, *order)
-    repeated = (narrow.groupBy(key).agg(F.count("*").alias("_n"), F.min(F.struct(*order)).alias("_first"))
-                .filter(F.col("_n") > 1).select(F.col(key).alias("_key"), "_first"))
-    later = (narrow.join(repeated, F.col(key).eqNullSafe(F.col("_key")))
-             .filter(F.struct(*order) != F.col("_first"))
-             .select(*order))
+    later = later_listings(df.select(key, *order), key, order)
     return df.join(later, order, "left_anti").select(*df.columns)

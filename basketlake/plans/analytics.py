@@ -7,17 +7,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlake.operators.ordering import first_listing
 from basketlake.plans.tables import ShopTables
 from basketlake.session import materialize
 
 
 # ---------------------------------------------------------------- co-purchase
 
-def cart_items(carts_feed: DataFrame) -> DataFrame:
+def cart_items(first_carts: DataFrame) -> DataFrame:
     """Distinct (cart_id, product_id) of counted carts, each cart id by its first listing."""
-    first = first_listing(carts_feed.select("id", "products", "page", "pos"), "id")
-    return (first.select(F.col("id").alias("cart_id"), F.explode("products.id").alias("product_id"))
+    return (first_carts.select(F.col("id").alias("cart_id"), F.explode("products.id").alias("product_id"))
             .filter(F.col("product_id").isNotNull()).distinct())
 
 
@@ -40,9 +38,9 @@ def frequent_pairs(items: DataFrame, item: str, min_carts: int) -> DataFrame:
             .filter(F.col("carts") >= min_carts))
 
 
-def product_pair_counts(carts_feed: DataFrame, min_carts: int = 20) -> DataFrame:
-    """Pairs of distinct products bought together in at least ``min_carts`` carts."""
-    pairs = frequent_pairs(cart_items(carts_feed), "product_id", min_carts)
+def product_pair_counts(first_carts: DataFrame, min_carts: int = 20) -> DataFrame:
+    """Pairs of distinct products bought together in at least ``min_carts`` carts (each cart id once)."""
+    pairs = frequent_pairs(cart_items(first_carts), "product_id", min_carts)
     return pairs.select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), "carts")
 
 
@@ -91,12 +89,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     return labels
 
 
-def product_copurchase_components(carts_feed: DataFrame, min_carts: int = 3) -> DataFrame:
+def product_copurchase_components(first_carts: DataFrame, min_carts: int = 3) -> DataFrame:
     """Products grouped into connected components of the co-purchase graph.
 
     Edges are product pairs bought together in at least ``min_carts`` carts.
     """
-    pairs = product_pair_counts(carts_feed, min_carts)
+    pairs = product_pair_counts(first_carts, min_carts)
     labels = connected_components(pairs, "product_a", "product_b")
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return (labels.join(sizes, "label")
@@ -136,14 +134,13 @@ def approx_buyers_per_category(lines: DataFrame, products: DataFrame, rsd: float
 QUANTILES = [0.5, 0.9, 0.99]
 
 
-def approx_cart_total_quantiles(carts_feed: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_cart_total_quantiles(first_carts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of stated cart totals (each cart id once).
 
     Greenwald-Khanna summaries merged across tasks; the rank error is at most
     1/accuracy of the count.
     """
-    first = first_listing(carts_feed.select("id", "total", "page", "pos"), "id")
-    estimate = first.agg(F.percentile_approx("total", QUANTILES, accuracy).alias("_q"))
+    estimate = first_carts.agg(F.percentile_approx("total", QUANTILES, accuracy).alias("_q"))
     return estimate.select(F.posexplode(F.array(*[F.lit(q) for q in QUANTILES])).alias("_i", "q"), "_q") \
         .select(F.col("q").cast("double"), F.col("_q")[F.col("_i")].cast("decimal(18,2)").alias("total"))
 
@@ -215,14 +212,13 @@ def normalized_title(title: F.Column) -> F.Column:
     return F.lower(strip_whitespace(title))
 
 
-def title_examples(products_feed: DataFrame) -> DataFrame:
-    """First counted catalogue row per id with both a title and a category."""
-    first = first_listing(products_feed.select("id", "title", "category", "page", "pos"), "id")
-    return (first.filter(F.col("title").isNotNull() & F.col("category").isNotNull())
+def title_examples(first_products: DataFrame) -> DataFrame:
+    """First counted catalogue row per id, kept when it has both a title and a category."""
+    return (first_products.filter(F.col("title").isNotNull() & F.col("category").isNotNull())
             .select(F.col("id").alias("product_id"), "title", "category"))
 
 
-def category_from_title(products_feed: DataFrame, holdout_modulus: int = 5) -> DataFrame:
+def category_from_title(first_products: DataFrame, holdout_modulus: int = 5) -> DataFrame:
     """Train a title -> category classifier and report predictions on held-out products.
 
     Products whose id is divisible by ``holdout_modulus`` are held out; the
@@ -234,7 +230,7 @@ def category_from_title(products_feed: DataFrame, holdout_modulus: int = 5) -> D
     from pyspark.ml.feature import (HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer,
                                     VectorAssembler)
 
-    examples = title_examples(products_feed).withColumn("_text", normalized_title(F.col("title")))
+    examples = title_examples(first_products).withColumn("_text", normalized_title(F.col("title")))
     held_out = F.col("product_id") % holdout_modulus == 0
     train, test = examples.filter(~held_out), examples.filter(held_out)
     labels = StringIndexer(inputCol="category", outputCol="_label").fit(train)
@@ -255,7 +251,7 @@ def category_from_title(products_feed: DataFrame, holdout_modulus: int = 5) -> D
 # ---------------------------------------------------------------- jobs
 
 def product_pair_counts_job(spark: SparkSession, location: str) -> DataFrame:
-    return product_pair_counts(ShopTables(spark, location).carts_with("id"))
+    return product_pair_counts(ShopTables(spark, location).first_listings("carts", "id"))
 
 
 def category_pair_counts_job(spark: SparkSession, location: str) -> DataFrame:
@@ -264,7 +260,7 @@ def category_pair_counts_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def product_copurchase_components_job(spark: SparkSession, location: str) -> DataFrame:
-    return product_copurchase_components(ShopTables(spark, location).carts_with("id"))
+    return product_copurchase_components(ShopTables(spark, location).first_listings("carts", "id"))
 
 
 def user_top_category_job(spark: SparkSession, location: str) -> DataFrame:
@@ -278,7 +274,7 @@ def approx_buyers_per_category_job(spark: SparkSession, location: str) -> DataFr
 
 
 def approx_cart_total_quantiles_job(spark: SparkSession, location: str) -> DataFrame:
-    return approx_cart_total_quantiles(ShopTables(spark, location).carts_feed)
+    return approx_cart_total_quantiles(ShopTables(spark, location).first_listings("carts", "id"))
 
 
 def approx_top_products_job(spark: SparkSession, location: str) -> DataFrame:
@@ -291,4 +287,4 @@ def customer_segments_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def category_from_title_job(spark: SparkSession, location: str) -> DataFrame:
-    return category_from_title(ShopTables(spark, location).products_feed)
+    return category_from_title(ShopTables(spark, location).first_listings("products"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from basketlake.functions.money import line_amount
 from basketlake.functions.text import thumbnail_category, thumbnail_malformed
-from basketlake.operators.ordering import first_listing
 from basketlake.plans.tables import MIN_PRODUCT_PRICE, ShopTables, cart_lines
 from basketlake.schemas import FEED_TABLES, LANDING_COLUMNS
 from basketlake.sources.feeds import fetch_log, read_feed
@@ -57,14 +56,14 @@ def dedup_conflicts(users_feed: DataFrame, products_feed: DataFrame) -> DataFram
         dedup_conflicts_of(products_feed, "products"))
 
 
-def catalogue_first(products_feed: DataFrame) -> DataFrame:
-    """First counted catalogue row per product id, in document order, whatever its price."""
-    return first_listing(products_feed.select("id", "price", "category", "page", "pos"), "id")
+def catalogue_first(first_products: DataFrame) -> DataFrame:
+    """Catalogue price and category of each product's first counted listing, whatever its price."""
+    return first_products.select("id", "price", "category")
 
 
-def price_discrepancy_audit(lines: DataFrame, products_feed: DataFrame) -> DataFrame:
+def price_discrepancy_audit(lines: DataFrame, first_products: DataFrame) -> DataFrame:
     """Cart lines priced differently from the product's first catalogue listing."""
-    catalogue = catalogue_first(products_feed).select(
+    catalogue = catalogue_first(first_products).select(
         F.col("id").alias("product_id"), F.col("price").alias("catalogue_price"))
     priced = lines.filter(F.col("price").isNotNull() & F.col("product_id").isNotNull())
     joined = priced.join(catalogue.filter(F.col("catalogue_price").isNotNull()), "product_id")
@@ -73,9 +72,9 @@ def price_discrepancy_audit(lines: DataFrame, products_feed: DataFrame) -> DataF
                     (F.col("price") - F.col("catalogue_price")).cast("decimal(19,2)").alias("diff")))
 
 
-def cart_total_mismatch(carts_feed: DataFrame) -> DataFrame:
-    """Carts (each id once) whose stated total differs from the sum of their lines."""
-    first = first_listing(carts_feed, "id").filter(
+def cart_total_mismatch(first_carts: DataFrame) -> DataFrame:
+    """Carts (each id once, by first listing) whose stated total differs from the sum of their lines."""
+    first = first_carts.filter(
         F.col("total").isNotNull() & F.col("products").isNotNull())
     line_sum = F.aggregate(
         "products", F.lit(0).cast("decimal(38,2)"),
@@ -87,19 +86,21 @@ def cart_total_mismatch(carts_feed: DataFrame) -> DataFrame:
                     (F.col("total") - F.col("line_sum")).cast("decimal(38,2)").alias("diff")))
 
 
-def malformed_thumbnails(carts_feed: DataFrame, min_price=MIN_PRODUCT_PRICE) -> DataFrame:
-    """Lines (carts each once) whose thumbnail yields no category; flags those that stop the build."""
-    first = first_listing(carts_feed, "id")
-    lines = cart_lines(first, ("id", "price", "thumbnail"))
+def malformed_thumbnails(first_carts: DataFrame, min_price=MIN_PRODUCT_PRICE) -> DataFrame:
+    """Lines (carts each once, by first listing) whose thumbnail yields no category.
+
+    ``fails_job`` flags the lines that would stop the product build.
+    """
+    lines = cart_lines(first_carts, ("id", "price", "thumbnail"))
     return (lines.filter(thumbnail_malformed("thumbnail"))
             .select("cart_id", F.col("line_pos").cast("int").alias("line_pos"), "product_id", "price",
                     "thumbnail",
                     (F.col("price").isNotNull() & (F.col("price") > F.lit(min_price))).alias("fails_job")))
 
 
-def category_mismatch_audit(carts_feed: DataFrame, products_feed: DataFrame) -> DataFrame:
+def category_mismatch_audit(carts_feed: DataFrame, first_products: DataFrame) -> DataFrame:
     """Products whose thumbnail category differs from their first catalogue listing's category."""
-    catalogue = (catalogue_first(products_feed).filter(F.col("category").isNotNull())
+    catalogue = (catalogue_first(first_products).filter(F.col("category").isNotNull())
                  .select(F.col("id").alias("product_id"), F.col("category").alias("catalogue_category")))
     lines = cart_lines(carts_feed, ("id", "thumbnail")).filter(~thumbnail_malformed("thumbnail"))
     per_pair = (lines.select("product_id", thumbnail_category("thumbnail").alias("thumbnail_category"))
@@ -203,20 +204,20 @@ def dedup_conflicts_job(spark: SparkSession, location: str) -> DataFrame:
 
 def price_discrepancy_audit_job(spark: SparkSession, location: str) -> DataFrame:
     t = ShopTables(spark, location)
-    return price_discrepancy_audit(t.lines, t.products_feed)
+    return price_discrepancy_audit(t.lines, t.first_listings("products"))
 
 
 def cart_total_mismatch_job(spark: SparkSession, location: str) -> DataFrame:
-    return cart_total_mismatch(ShopTables(spark, location).carts_with("quantity", "price"))
+    return cart_total_mismatch(ShopTables(spark, location).first_listings("carts", "quantity", "price"))
 
 
 def malformed_thumbnails_job(spark: SparkSession, location: str) -> DataFrame:
-    return malformed_thumbnails(ShopTables(spark, location).carts_with("id", "price", "thumbnail"))
+    return malformed_thumbnails(ShopTables(spark, location).first_listings("carts", "id", "price", "thumbnail"))
 
 
 def category_mismatch_audit_job(spark: SparkSession, location: str) -> DataFrame:
     t = ShopTables(spark, location)
-    return category_mismatch_audit(t.carts_with("id", "thumbnail"), t.products_feed)
+    return category_mismatch_audit(t.carts_with("id", "thumbnail"), t.first_listings("products"))
 
 
 def repeated_cart_listings_job(spark: SparkSession, location: str) -> DataFrame:

@@ -17,17 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlake.functions.money import line_amount, mean_round_half_up
-from basketlake.operators.ordering import first_listing
 from basketlake.plans.tables import ShopTables
 
 REVENUE = "decimal(38,2)"
 
 
-def first_cart_listings(carts: DataFrame) -> DataFrame:
-    """Counted carts with each cart id once, by its first row in document order."""
-    return first_listing(carts, "id")
-
-
 # ---------------------------------------------------------------- buyer level
 
 def per_buyer_cart(lines: DataFrame) -> DataFrame:
@@ -218,9 +212,12 @@ def missing_reference_audit(users_feed: DataFrame, products_feed: DataFrame,
 
 # ---------------------------------------------------------------- distributions
 
-def basket_size_distribution(carts: DataFrame) -> DataFrame:
-    """Carts (each id once) by number of lines, with the units they hold."""
-    first = first_cart_listings(carts).filter(F.col("products").isNotNull())
+def basket_size_distribution(first_carts: DataFrame) -> DataFrame:
+    """Carts by number of lines, with the units they hold.
+
+    ``first_carts`` holds each counted cart id once, by its first listing.
+    """
+    first = first_carts.filter(F.col("products").isNotNull())
     units = F.aggregate("products", F.lit(0).cast("bigint"),
                         lambda acc, line: acc + F.coalesce(line["quantity"], F.lit(0).cast("bigint")))
     return (first.select(F.size("products").cast("int").alias("lines"), units.alias("units"))
@@ -240,9 +237,9 @@ def value_band(total: F.Column) -> F.Column:
     return band
 
 
-def cart_value_bands(carts: DataFrame) -> DataFrame:
-    """Carts (each id once) by stated total in fixed bands, with the value each band holds."""
-    first = first_cart_listings(carts)
+def cart_value_bands(first_carts: DataFrame) -> DataFrame:
+    """Carts (each id once, by first listing) by stated total in fixed bands, with each band's value."""
+    first = first_carts
     return (first.select(value_band(F.col("total")).alias("band"), "total")
             .groupBy("band").agg(F.count("*").alias("carts"),
                                  F.sum("total").cast(REVENUE).alias("value")))
@@ -286,13 +283,13 @@ def repeat_buyer_rate(users: DataFrame, lines: DataFrame) -> DataFrame:
             .withColumn("repeat_share", (F.col("repeat_buyers") / F.col("buyers")).cast("double")))
 
 
-def cart_discount_bands(carts: DataFrame) -> DataFrame:
+def cart_discount_bands(first_carts: DataFrame) -> DataFrame:
     """Per value band of stated cart total (each cart id once): carts, stated and discounted value.
 
     ``discount`` is the stated total minus the discounted total over carts
     that state both; ``discount_share`` is that discount over their stated total.
     """
-    first = first_cart_listings(carts.select("id", "total", "discountedTotal", "page", "pos"))
+    first = first_carts
     both = F.col("total").isNotNull() & F.col("discountedTotal").isNotNull()
     per_band = (first.select(value_band(F.col("total")).alias("band"), "total", "discountedTotal",
                              F.when(both, F.col("total")).alias("_t"),
@@ -314,7 +311,7 @@ def repeat_buyer_rate_job(spark: SparkSession, location: str) -> DataFrame:
 
 
 def cart_discount_bands_job(spark: SparkSession, location: str) -> DataFrame:
-    return cart_discount_bands(ShopTables(spark, location).carts_with("id"))
+    return cart_discount_bands(ShopTables(spark, location).first_listings("carts", "id"))
 
 def purchaser_spend_job(spark: SparkSession, location: str) -> DataFrame:
     t = ShopTables(spark, location)
@@ -366,11 +363,11 @@ def missing_reference_audit_job(spark: SparkSession, location: str) -> DataFrame
 
 
 def basket_size_distribution_job(spark: SparkSession, location: str) -> DataFrame:
-    return basket_size_distribution(ShopTables(spark, location).carts_with("quantity"))
+    return basket_size_distribution(ShopTables(spark, location).first_listings("carts", "quantity"))
 
 
 def cart_value_bands_job(spark: SparkSession, location: str) -> DataFrame:
-    return cart_value_bands(ShopTables(spark, location).carts_feed)
+    return cart_value_bands(ShopTables(spark, location).first_listings("carts", "id"))
 
 
 def category_price_stats_job(spark: SparkSession, location: str) -> DataFrame:

@@ -79,13 +79,18 @@ def users_table(users: DataFrame, carts: DataFrame) -> DataFrame:
     """
     first = first_listing(users.select("id", "firstName", "lastName", "gender", "age", "address",
                                        "page", "pos"), "id")
-    feed_rows = first.select(
+    return users_table_from_first(first, carts)
+
+
+def users_table_from_first(first_users: DataFrame, carts: DataFrame) -> DataFrame:
+    """``users_table`` given each feed user id's first counted listing."""
+    feed_rows = first_users.select(
         F.col("id").alias("user_id"), F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "gender", "age",
         F.col("address.address").alias("street"), F.col("address.city").alias("city"),
         F.col("address.postalCode").alias("postal_code"))
     buyers = carts.select(F.col("userId").alias("user_id")).distinct()
-    unlisted = buyers.join(first.select(F.col("id").alias("user_id")), "user_id", "left_anti")
+    unlisted = buyers.join(first_users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
     return feed_rows.unionByName(stub_rows(unlisted, "user_id", USER_ATTRIBUTES))
 
 
@@ -236,6 +241,15 @@ class ShopTables:
     def carts_feed(self) -> DataFrame:
         return self._get("carts_feed", lambda: counted_feed(self.spark, self.location, "carts"))
 
+    def first_listings(self, feed: str, *line_fields: str) -> DataFrame:
+        """Counted rows of a feed, each id once by its first listing in document order."""
+        whole = f"{feed}_feed"
+        if whole in self._cache:  # already built (or written) whole: reuse it
+            return self._get(f"first:{feed}", lambda: first_listing(self._cache[whole], "id"))
+        fields = line_fields if feed == "carts" and line_fields else None
+        return self._get(f"first:{feed}:{','.join(line_fields)}", lambda: counted_feed(
+            self.spark, self.location, feed, fields, first_by="id"))
+
     def carts_with(self, *line_fields: str) -> DataFrame:
         """Counted carts whose line structs carry only ``line_fields`` (a narrower scan)."""
         if "carts_feed" in self._cache:  # already built (or written) whole: reuse it
@@ -250,7 +264,8 @@ class ShopTables:
 
     @property
     def users(self) -> DataFrame:
-        return self._get("users", lambda: users_table(self.users_feed, self.carts_feed))
+        return self._get("users", lambda: users_table_from_first(self.first_listings("users"),
+                                                                 self.carts_with("id")))
 
     @property
     def products(self) -> DataFrame:

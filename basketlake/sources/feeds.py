@@ -43,9 +43,14 @@ def read_feed(spark: SparkSession, location: str, feed: str, line_fields=None) -
     return read_table(spark, location, table)
 
 
-def counted_feed(spark: SparkSession, location: str, feed: str, line_fields=None) -> DataFrame:
-    """The rows of a feed that count: each page's latest landing, exact copies once."""
-    return current_rows(read_feed(spark, location, feed, line_fields))
+def counted_feed(spark: SparkSession, location: str, feed: str, line_fields=None,
+                 first_by: str | None = None) -> DataFrame:
+    """The rows of a feed that count: each page's latest landing, exact copies once.
+
+    With ``first_by`` (e.g. ``"id"``), only each value's first counted row in
+    document order is kept.
+    """
+    return current_rows(read_feed(spark, location, feed, line_fields), first_by)
 
 
 def fetch_log(spark: SparkSession, location: str) -> DataFrame:
