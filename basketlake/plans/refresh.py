@@ -18,6 +18,7 @@ from basketlake.plans.checks import key_violations, limit_violation_rows, requir
 from basketlake.schemas import BASE_TABLES, REPORTING_TABLES, TABLE_DDL, TABLE_KEYS
 from basketlake.session import materialize, output_root
 from basketlake.sources.csv import read_csv, write_csv
+from basketlake.sources.tables import replace_table, scan_table, table_location
 
 # Base table behind each staged CSV dataset (the feed's file name up to its first '.').
 STAGED_DATASETS = {"users": "users_table", "products": "products_table", "carts": "carts_table"}
@@ -31,28 +32,16 @@ class RefreshRefused(RuntimeError):
         self.report = report
 
 
-def table_location(target: str, table: str) -> str:
-    return f"{target.rstrip('/')}/{table}"
-
-
 # Keys the stored reporting tables are sorted by when sorted output is asked for (NULLs last).
 SORT_KEYS = {"user_transactions": "user_id", "user_summaries": "user_id", "cart_details": "cart_id"}
 
 
 def publish(df: DataFrame, target: str, table: str, sort: bool = False) -> None:
-    """Replace one target table with ``df``.
+    """Replace one target table with ``df`` (a Parquet folder or a JDBC URL target).
 
-    ``target`` is a folder (each table a Parquet dataset below it) or a JDBC
-    URL (each table written through Spark's ``jdbc`` writer in overwrite
-    mode). With ``sort`` the rows are range-partitioned and sorted by the
-    table's key, NULLs last.
+    With ``sort`` the rows are range-partitioned and sorted by the table's key, NULLs last.
     """
-    if sort and table in SORT_KEYS:
-        df = df.orderBy(F.col(SORT_KEYS[table]).asc_nulls_last())
-    if target.startswith("jdbc:"):
-        df.write.format("jdbc").option("url", target).option("dbtable", table).mode("overwrite").save()
-    else:
-        df.write.mode("overwrite").parquet(table_location(target, table))
+    replace_table(df, target, table, SORT_KEYS.get(table) if sort else None)
 
 
 def built_tables(spark: SparkSession, location: str, names) -> tuple[T.ShopTables, dict[str, DataFrame]]:
@@ -118,15 +107,18 @@ def load_staged_csv(spark: SparkSession, staged_root: str, target: str,
 # ---------------------------------------------------------------- reporting tables
 
 def refresh_reporting_tables(spark: SparkSession, location: str, target: str,
-                             raise_on_failure: bool = True) -> DataFrame:
-    """Rebuild the five reporting tables, replacing each one that passes its checks."""
+                             raise_on_failure: bool = True, sort: bool = False) -> DataFrame:
+    """Rebuild the five reporting tables, replacing each one that passes its checks.
+
+    With ``sort``, tables with a natural order are stored sorted by their key.
+    """
     _, built = built_tables(spark, location, REPORTING_TABLES)
     report = []
     for table in REPORTING_TABLES:
         rows, long_rows, keys = _check_counts(built[table], table)
         ok = long_rows == 0 and keys == 0
         if ok:
-            publish(built[table], target, table)
+            publish(built[table], target, table, sort)
         report.append((table, rows, long_rows, keys, ok))
     out = spark.createDataFrame(report, "table_name string, rows bigint, length_violations bigint, "
                                         "key_violations bigint, replaced boolean")
@@ -144,7 +136,7 @@ ALL_TABLES = BASE_TABLES + REPORTING_TABLES
 
 
 def full_refresh(spark: SparkSession, location: str, target: str,
-                 raise_on_failure: bool = True) -> DataFrame:
+                 raise_on_failure: bool = True, sort: bool = False) -> DataFrame:
     """Rebuild all eight tables from the landed feeds at ``location`` into ``target``.
 
     All tables are built and written to the shared checkpoint folder first,
@@ -168,7 +160,7 @@ def full_refresh(spark: SparkSession, location: str, target: str,
     ok = all(v == 0 for _, v in counts.values())
     if ok:
         for table in ALL_TABLES:
-            publish(built[table], target, table)
+            publish(built[table], target, table, sort)
     out = spark.createDataFrame([(t, counts[t][0], counts[t][1], ok) for t in ALL_TABLES],
                                 "table_name string, rows bigint, violations bigint, written boolean")
     if not ok and raise_on_failure:
@@ -195,7 +187,7 @@ def verify_target(spark: SparkSession, location: str, target: str) -> DataFrame:
     rows = []
     for table in ALL_TABLES:
         try:
-            stored = spark.read.parquet(table_location(target, table))
+            stored = scan_table(spark, target, table)
             rows.append((table, stored.count(), same_rows(stored, built[table])))
         except (AnalysisException, Py4JJavaError):
             rows.append((table, None, None))

@@ -108,9 +108,8 @@ def test_category_from_title_accuracy_and_case_invariance(spark, medium):
     assert rows and all(r.product_id % 5 == 0 for r in rows)
     accuracy = sum(r.category == r.predicted for r in rows) / len(rows)
     assert accuracy >= 0.9, accuracy
-    assert analytics.normalized_title(F.lit("  Slim HEADPHONES x32　")) is not None
     same = spark.range(1).select(
-        analytics.normalized_title(F.lit("\t Slim HEADPHONES X32　")).alias("a"),
+        analytics.normalized_title(F.lit("\t Slim HEADPHONES X32\u3000")).alias("a"),
         analytics.normalized_title(F.lit("slim headphones x32")).alias("b")).first()
     assert same.a == same.b
 

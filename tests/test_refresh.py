@@ -102,9 +102,18 @@ def test_csv_round_trip_keeps_every_value(spark, odd):
 def test_csv_round_trip_on_awkward_text(spark, tmp_path):
     from basketlake.sources.csv import read_csv, write_csv
     # Made-up names stressing the CSV rules: quotes, separators, line breaks, white space, NULL vs empty.
-    rows = [(1, 'say "hi"', "a,b", "two\nlines", " pad ", "", None, "0042", "NA", "ｍü　", "cr\rlf\r\n")]
+    rows = [(1, 'say "hi"', "a,b", "two\nlines", " pad ", "", None, "0042", "NA", "\uff4d\u00fc\u3000", "cr\rlf\r\n")]
     ddl = ("user_id bigint, first_name string, last_name string, gender string, street string, city string, "
            "postal_code string, a string, b string, c string, d string")
     df = spark.createDataFrame(rows, ddl)
     write_csv(df, str(tmp_path / "x"))
     assert read_csv(spark, str(tmp_path / "x"), ddl).collect() == df.collect()
+
+
+def test_sorted_publish_keeps_rows(spark, hand, tmp_path):
+    target = str(tmp_path / "sorted")
+    refresh.full_refresh(spark, hand, target, sort=True)
+    stored_rows = stored(spark, target, "user_summaries").collect()
+    assert [r.user_id for r in stored_rows] == sorted(r.user_id for r in stored_rows)
+    assert rows_of_spark(stored(spark, target, "user_summaries")) == rows_of_spark(
+        tables.ShopTables(spark, hand).table("user_summaries"))
