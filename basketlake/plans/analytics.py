@@ -195,6 +195,9 @@ def customer_segments(users: DataFrame, lines: DataFrame, products: DataFrame,
         F.col("carts").cast("double").alias("_carts"),
         *[(F.col(f"`{c}`") / F.greatest(units_total, F.lit(1))).cast("double").alias(f"_mix_{i}")
           for i, c in enumerate(mix_columns)])
+    # K-means passes over its input many times; write the features once so no
+    # pass recomputes the feeds behind them.
+    prepared = materialize(prepared, "buyer-features")
     inputs = ["_log_spend", "_log_units", "_carts"] + [f"_mix_{i}" for i in range(len(mix_columns))]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="_raw"),
@@ -218,30 +221,30 @@ def title_examples(first_products: DataFrame) -> DataFrame:
             .select(F.col("id").alias("product_id"), "title", "category"))
 
 
-def category_from_title(first_products: DataFrame, holdout_modulus: int = 5) -> DataFrame:
+def category_from_title(first_products: DataFrame, holdout_modulus: int = 5,
+                        num_features: int = 1 << 16) -> DataFrame:
     """Train a title -> category classifier and report predictions on held-out products.
 
     Products whose id is divisible by ``holdout_modulus`` are held out; the
-    rest train a multinomial naive Bayes model on TF-IDF weighted words and
-    word pairs of the normalised title.
+    rest train a multinomial logistic regression (Spark ML, L-BFGS over the
+    executors) on hashed word counts of the normalised title, so letter case
+    and surrounding white space never change a prediction. The examples are
+    written once before fitting, as the optimiser passes over them many times.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import (HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer,
-                                    VectorAssembler)
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 
-    examples = title_examples(first_products).withColumn("_text", normalized_title(F.col("title")))
+    examples = materialize(title_examples(first_products)
+                           .withColumn("_text", normalized_title(F.col("title"))), "title-examples")
     held_out = F.col("product_id") % holdout_modulus == 0
     train, test = examples.filter(~held_out), examples.filter(held_out)
     labels = StringIndexer(inputCol="category", outputCol="_label").fit(train)
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern="[^\\p{L}\\p{N}]+"),
-        NGram(n=2, inputCol="_words", outputCol="_pairs"),
-        HashingTF(inputCol="_words", outputCol="_tf_words", numFeatures=1 << 18),
-        HashingTF(inputCol="_pairs", outputCol="_tf_pairs", numFeatures=1 << 18),
-        VectorAssembler(inputCols=["_tf_words", "_tf_pairs"], outputCol="_tf"),
-        IDF(inputCol="_tf", outputCol="_features"),
-        NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_pred", smoothing=0.5),
+        HashingTF(inputCol="_words", outputCol="_features", numFeatures=num_features),
+        LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_pred",
+                           family="multinomial", maxIter=15, regParam=0.001),
         IndexToString(inputCol="_pred", outputCol="predicted", labels=labels.labels),
     ])
     model = pipeline.fit(labels.transform(train))
