@@ -52,11 +52,11 @@ def test_rerun_after_a_stop_part_way_through_publishing(spark, hand, tmp_path, m
     real_publish = refresh.publish
     written = []
 
-    def stopping_publish(df, tgt, table):
+    def stopping_publish(df, tgt, table, *args):
         if len(written) == 3:
             raise KeyboardInterrupt("stopped part-way through publishing")
         written.append(table)
-        real_publish(df, tgt, table)
+        real_publish(df, tgt, table, *args)
 
     monkeypatch.setattr(refresh, "publish", stopping_publish)
     with pytest.raises(KeyboardInterrupt):
