@@ -269,8 +269,8 @@ class ShopTables:
 
     @property
     def products(self) -> DataFrame:
-        return self._get("products", lambda: products_table(self.products_feed, self.carts_feed,
-                                                             self.min_price))
+        return self._get("products", lambda: products_table(
+            self.products_feed, self.carts_with("id", "title", "price", "thumbnail"), self.min_price))
 
     @property
     def lines(self) -> DataFrame:
