@@ -4,7 +4,7 @@ import pytest
 
 from basketlake.plans import refresh, tables
 from basketlake.schemas import BASE_TABLES
-from tests.fixtures import HAND_CARTS, HAND_PRODUCTS, HAND_USERS, cart, hand_landing, landed, line, write_landing
+from tests.fixtures import HAND_PRODUCTS, HAND_USERS, cart, hand_landing, landed, line, write_landing
 from tests.support import rows_of_spark
 
 
