@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.operators.graph import connected_components
 from basketlake.plans.tables import ShopTables
 from basketlake.session import materialize
 
@@ -57,38 +58,6 @@ def category_pair_counts(lines: DataFrame, products: DataFrame) -> DataFrame:
     return pairs.select(F.col("item_a").alias("category_a"), F.col("item_b").alias("category_b"), "carts")
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 100) -> DataFrame:
-    """Connected components of an undirected graph: each node labelled by the least node id.
-
-    Label propagation with pointer jumping: every round a node takes the
-    least label among itself and its neighbours, then the label of its
-    label. Each round is a pair of joins and an aggregate, and its result
-    is written to the shared checkpoint folder so lineage stays short and a
-    lost executor does not replay earlier rounds.
-    """
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .filter(F.col("a") != F.col("b")).distinct())
-    both = materialize(both, "graph-edges")
-    labels = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label"))
-                         .withColumnRenamed("a", "node"), "graph-labels")
-    for _ in range(max_iterations):
-        spread = both.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label")
-        step = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
-        jump = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_via")),
-                         "label", "left")
-        step = jump.select("node", F.least("label", F.coalesce("_via", "label")).alias("label"))
-        step = materialize(step, "graph-labels")
-        changed = step.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = step
-        if changed == 0:
-            break
-    return labels
-
-
 def product_copurchase_components(first_carts: DataFrame, min_carts: int = 3) -> DataFrame:
     """Products grouped into connected components of the co-purchase graph.
 

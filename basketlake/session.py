@@ -22,6 +22,10 @@ DEFAULT_CONF = {
 }
 
 
+# Folders that this process has named for intermediate data, and may therefore delete.
+_scratch: set[str] = set()
+
+
 def build_session(master: str | None = None, app_name: str = "basketlake",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict | None = None) -> SparkSession:
@@ -64,7 +68,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession, job: str) -> str:
     """A fresh folder, unique to this run, under the shared checkpoint root."""
-    return f"{checkpoint_root(spark)}/basketlake/{job}/{uuid.uuid4().hex}"
+    location = f"{checkpoint_root(spark)}/basketlake/{job}/{uuid.uuid4().hex}"
+    _scratch.add(location)
+    return location
+
+
+def remove_scratch(spark: SparkSession, location: str) -> None:
+    """Delete a folder that ``scratch_location`` named in this session, once nothing reads it any more."""
+    if location not in _scratch:
+        raise ValueError(f"not a scratch folder of this session: {location}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _scratch.discard(location)
 
 
 def output_root(spark: SparkSession, job: str) -> str:

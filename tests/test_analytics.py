@@ -1,10 +1,12 @@
 """Basket analytics: exact ones against reference SQL, the others against brute force and bounds."""
 
+import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from basketlake.operators.graph import connected_components
 from basketlake.plans import analytics, analytics_sql, tables
 from tests.support import assert_matches_sql, duck_connection, rows_of_duck
 
@@ -58,11 +60,18 @@ def test_connected_components_on_a_long_chain_and_odd_edges(spark):
     # A path 1-2-...-40 (long diameter), a separate triangle, a self loop and a repeated edge.
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (101, 102), (102, 100), (7, 7), (2, 1)]
     df = spark.createDataFrame(edges, "src long, dst long")
-    got = {r.node: r.label for r in analytics.connected_components(df).collect()}
+    got = {r.node: r.label for r in connected_components(df).collect()}
     expected = {n: c for n, (c, _) in _components_by_brute_force([e for e in edges if e[0] != e[1]]).items()}
     assert got == expected
 
 
+@pytest.mark.parametrize("path", [[1, *range(150, 1, -1)], random.Random(3).sample(range(1, 1001), 1000)],
+                         ids=["descending", "shuffled"])
+def test_connected_components_follow_a_path_in_any_order(spark, path):
+    df = spark.createDataFrame(list(zip(path, path[1:])), "src long, dst long")
+    assert {(r.node, r.label) for r in connected_components(df).collect()} == {(n, 1) for n in path}
+
+
 def test_approx_buyers_within_five_percent(spark, medium):
     con = duck_connection(medium)
     from basketlake.plans.tables_sql import with_tables
