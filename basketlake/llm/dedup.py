@@ -212,3 +212,23 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """The class of near-duplicate documents each document belongs to, named by its least doc_id."""
     docs = spark.read.parquet(f"{location}/documents.parquet")
     return near_duplicate_classes(docs).select("doc_id", "class_id")
+
+
+def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """One document of each class of near-duplicates, that with the least doc_id; columns stay as they are.
+
+    Of rows that are equal in doc_id and text, one stays. Documents without a word all stay.
+    """
+    names = docs.columns
+    classes = near_duplicate_classes(docs.select("doc_id", "text"), threshold)
+    extra = materialize(classes.filter("text_id is not null and not doc_id <=> class_id").select("doc_id", "text_id")
+                        .distinct().withColumnsRenamed({"doc_id": "_id", "text_id": "_text"}), "dedup-dropped")
+    twice = not (classes.filter("text_id is not null and doc_id <=> class_id").groupBy("class_id").count()
+                 .filter("count > 1").isEmpty())
+    small = F.broadcast(extra) if extra.count() <= BROADCAST_ROWS else extra
+    text_id = F.xxhash64("text")
+    kept = docs.join(small, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_id == F.col("_text")), "left_anti")
+    if twice:
+        blank = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+        kept = kept.filter(blank).unionByName(kept.filter(~blank).dropDuplicates(["doc_id", "text"]))
+    return kept.select(*names)

@@ -12,7 +12,7 @@ FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Господин"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 PATTERNS = [
-    r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
+    r"(?<![0-9A-Za-z])(?:(?=[a-f]*[0-9])[0-9a-f]{32,128}|(?=[A-F]*[0-9])[0-9A-F]{32,128})(?![0-9A-Za-z])",
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
     rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)",
@@ -20,6 +20,8 @@ PATTERNS = [
     rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 ]
 ENTITY = "|".join(PATTERNS)
+# A text without any of these holds nothing to replace; most texts are passed over by this quick look.
+HINT = rf"[0-9@]|(?=[MHFSГ])(?:{FEMALE}|{MALE})\.? \p{{Lu}}"
 
 # Made-up names: given names by gender and script, surnames put together from syllables.
 GIVEN = {
@@ -164,7 +166,8 @@ def replace_private(docs: DataFrame, key: str = "surrogates") -> DataFrame:
     names = docs.columns
     matches = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     mentions = materialize(
-        docs.select(F.xxhash64("text").alias("_text_id"), F.explode(matches).alias("value")).distinct()
+        docs.filter(F.col("text").rlike(HINT))
+        .select(F.xxhash64("text").alias("_text_id"), F.explode(matches).alias("value")).distinct()
         .withColumn("name", identity(F.col("value"))), "privacy-mentions")
     attempts = settle_attempts(mentions.groupBy("name").agg(F.min("value").alias("value")), key)
     values = add_surrogates(mentions.select("value", "name").distinct().join(attempts, "name"), key)
