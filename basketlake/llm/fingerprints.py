@@ -73,7 +73,8 @@ def count_differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
         items = F.concat(F.transform("left", lambda d: F.struct(F.lit(1).alias("n"), d.alias("x"))),
                          F.transform("right", lambda d: F.struct(F.lit(-1).alias("n"), d.alias("x"))))
         places = F.array(*[cell(F.col("_item.x"), table, F.col("width")) for table in range(TABLES)])
-        cells = (left_over.select(*keys, "width", F.explode(items).alias("_item"))
+        # Pairs are dealt out once by their keys, so all that follows stays where it is.
+        cells = (left_over.repartition(*keys).select(*keys, "width", F.explode(items).alias("_item"))
                  .select(*keys, "width", "_item.*", F.explode(places).alias("cell"))
                  .groupBy(*keys, "width", "cell").agg(F.sum("n").cast("int").alias("n"), F.bit_xor("x").alias("x"))
                  .filter("n != 0 or x != 0").withColumn("found", F.lit(0)))
