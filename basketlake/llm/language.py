@@ -61,6 +61,8 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], counts: np.ndarray):
         self.languages = languages
+        if not languages:
+            return
         self.code = codewords(len(languages))
         shares = (counts + 0.5) / (counts + 0.5).sum(1, keepdims=True)
         weights, centres, reaches = [], [], []
@@ -80,7 +82,7 @@ class LanguageModel:
         """The language whose codeword is nearest, its share of belief, and whether another one is about as near."""
         found = np.bincount(ngrams(text), minlength=CELLS)
         total = found.sum()
-        if not total or not self.languages:
+        if not self.languages or not total:
             return "und", 0.0, True
         margins = (self.weights @ found / total - self.centres) / self.reaches
         losses = np.log1p(np.exp(-np.clip(2 * self.code * margins, -50, 50))) @ self.trust
