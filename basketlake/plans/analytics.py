@@ -89,15 +89,15 @@ def user_top_category(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate answers
 
-def approx_buyers_per_category(lines: DataFrame, products: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per category (relative standard error ``rsd``)."""
-    per_product = lines.filter(F.col("user_id").isNotNull()).select("product_id", "user_id").distinct()
+def approx_buyers_per_category(lines: DataFrame, products: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimate of distinct buyers per category by HyperLogLog sketches (about 1% off at 2**14 cells).
+
+    Buyers are sketched per product, and the sketches of a category's products are merged.
+    """
+    per_product = lines.groupBy("product_id").agg(F.hll_sketch_agg("user_id", precision).alias("buyers"))
     p = products.filter(F.col("category").isNotNull()).select("product_id", "category")
-    categories = lines.select("product_id").distinct().join(p, "product_id").select("category").distinct()
-    estimates = (per_product.join(p, "product_id").groupBy("category")
-                 .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_buyers")))
-    return categories.join(estimates, "category", "left").select(
-        "category", F.coalesce("approx_buyers", F.lit(0.0)).alias("approx_buyers"))
+    return (per_product.join(p, "product_id").groupBy("category")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).cast("double").alias("approx_buyers")))
 
 
 QUANTILES = [0.5, 0.9, 0.99]

@@ -42,12 +42,11 @@ def _with_user_side(per_cart: DataFrame, users: DataFrame, attributes: list[str]
 
 def purchaser_spend(users: DataFrame, lines: DataFrame) -> DataFrame:
     """Per buyer: city, carts, units and true spend (each cart's stated total once)."""
-    per_cart = _with_user_side(per_buyer_cart(lines), users, ["city"])
-    return (per_cart.groupBy("user_id", "city")
-            .agg(F.count("cart_id").alias("carts"),
-                 F.sum("units").cast("bigint").alias("units"),
-                 F.sum("cart_total").cast(REVENUE).alias("spend"))
-            .select("user_id", "city", "carts", "units", "spend"))
+    per_buyer = (per_buyer_cart(lines).groupBy("user_id")
+                 .agg(F.count("cart_id").alias("carts"),
+                      F.sum("units").cast("bigint").alias("units"),
+                      F.sum("cart_total").cast(REVENUE).alias("spend")))
+    return _with_user_side(per_buyer, users, ["city"]).select("user_id", "city", "carts", "units", "spend")
 
 
 def top_spenders(users: DataFrame, lines: DataFrame, k: int = 100) -> DataFrame:
@@ -359,7 +358,7 @@ def total_sales_job(spark: SparkSession, location: str) -> DataFrame:
 
 def missing_reference_audit_job(spark: SparkSession, location: str) -> DataFrame:
     t = ShopTables(spark, location)
-    return missing_reference_audit(t.users_feed, t.products_feed, t.carts_feed, t.lines)
+    return missing_reference_audit(t.users_feed, t.products_feed, t.carts_lines_feed, t.lines)
 
 
 def basket_size_distribution_job(spark: SparkSession, location: str) -> DataFrame:
