@@ -50,14 +50,17 @@ def build_session(master: str | None = None, app_name: str = "basketlake",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a developer machine, a test), a folder under
-    the session's warehouse directory is chosen and registered, so that
-    ``DataFrame.checkpoint`` and the jobs' scratch tables have a home.
+    When the setting is absent on a single machine, a folder under the
+    session's warehouse directory is chosen and registered, so that
+    ``DataFrame.checkpoint`` and the jobs' scratch tables have a home. On a
+    cluster that folder could be local to one machine, so the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", configured)
