@@ -37,6 +37,20 @@ def fetch_status_summary(log: DataFrame) -> DataFrame:
                              (F.col("attempts") / feed_total).cast("double").alias("share"))
 
 
+def fetch_retry_outcomes(log: DataFrame) -> DataFrame:
+    """Per feed: pages by the number of attempts up to their first success, NULL for pages without one.
+
+    A page's attempts count in order of fetch time, then fetch id.
+    """
+    order = Window.partitionBy("feed", "page").orderBy("fetched_at", "fetch_id")
+    numbered = with_feed(log).select("feed", "page", "status", F.row_number().over(order).alias("_n"))
+    per_page = numbered.groupBy("feed", "page").agg(
+        F.min(F.when(F.col("status") == OK_STATUS, F.col("_n"))).cast("bigint").alias("attempts_needed"))
+    counted = per_page.groupBy("feed", "attempts_needed").agg(F.count("*").alias("pages"))
+    of_feed = F.sum("pages").over(Window.partitionBy("feed"))
+    return counted.select("feed", "attempts_needed", "pages", (F.col("pages") / of_feed).cast("double").alias("share"))
+
+
 def nearest_rank_percentiles(df: DataFrame, keys: list[str], value: str,
                              quantiles: dict[str, float]) -> DataFrame:
     """Exact nearest-rank percentiles per group: the least v with at least ceil(q*n) values <= v.
@@ -95,3 +109,7 @@ def fetch_latency_stats_job(spark: SparkSession, location: str) -> DataFrame:
 
 def resume_feed_landing_job(spark: SparkSession, location: str) -> DataFrame:
     return resume_feed_landing(fetch_log(spark, location))
+
+
+def fetch_retry_outcomes_job(spark: SparkSession, location: str) -> DataFrame:
+    return fetch_retry_outcomes(fetch_log(spark, location))

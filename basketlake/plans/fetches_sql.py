@@ -38,3 +38,13 @@ SELECT feed, page, count(*) AS attempts,
        arg_max(url, (fetched_at, fetch_id)) AS last_url,
        arg_max(error, (fetched_at, fetch_id)) AS last_error
 FROM tagged GROUP BY feed, page HAVING count(*) FILTER (WHERE status = 200) = 0"""
+
+FETCH_RETRY_OUTCOMES_SQL = f"""WITH {_TAGGED},
+firsts AS (SELECT feed, page, min((fetched_at, fetch_id)) FILTER (WHERE status = 200) AS won FROM tagged GROUP BY ALL),
+needed AS (
+    SELECT f.feed, f.page, CASE WHEN any_value(f.won) IS NOT NULL THEN count(*) END AS attempts_needed
+    FROM firsts f JOIN tagged t ON t.feed = f.feed AND t.page = f.page
+        AND (f.won IS NULL OR (t.fetched_at, t.fetch_id) <= f.won)
+    GROUP BY f.feed, f.page)
+SELECT feed, attempts_needed, count(*) AS pages, count(*) / sum(count(*)) OVER (PARTITION BY feed) AS share
+FROM needed GROUP BY feed, attempts_needed"""

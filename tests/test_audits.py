@@ -18,6 +18,7 @@ QUERIES = [
     ("current_landing", audits.current_landing_job, audits_sql.CURRENT_LANDING_SQL),
     ("feed_name_from_path", fetches.feed_name_from_path_job, fetches_sql.FEED_NAME_FROM_PATH_SQL),
     ("fetch_status_summary", fetches.fetch_status_summary_job, fetches_sql.FETCH_STATUS_SUMMARY_SQL),
+    ("fetch_retry_outcomes", fetches.fetch_retry_outcomes_job, fetches_sql.FETCH_RETRY_OUTCOMES_SQL),
     ("fetch_latency_stats", fetches.fetch_latency_stats_job, fetches_sql.FETCH_LATENCY_STATS_SQL),
     ("resume_feed_landing", fetches.resume_feed_landing_job, fetches_sql.RESUME_FEED_LANDING_SQL),
     ("primary_key_check", checks.primary_key_check_job, checks_sql.PRIMARY_KEY_CHECK_SQL),
