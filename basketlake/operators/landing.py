@@ -8,75 +8,28 @@ The rows that count are those of each page's latest landing -- greatest
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlake.operators.ordering import first_listing, later_listings
-
-
-def latest_landings(feed: DataFrame) -> DataFrame:
-    """One row per page: the ``fetch_id`` of its latest landing.
-
-    Rows are first reduced to one per (page, fetch_id) by a hash aggregate
-    over three narrow columns (combined map-side); the ordered choice among a
-    page's few landings then runs on that small result.
-    """
-    per_landing = feed.groupBy("page", "fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
-    return (per_landing.groupBy("page")
-            .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_latest"))
-            .select("page", F.col("_latest.fetch_id").alias("fetch_id")))
+from basketlake.operators.ordering import first_listing
 
 
 def current_rows(feed: DataFrame, first_by: str | None = None) -> DataFrame:
     """The counted rows of a landed feed: latest landing per page, copies once.
 
-    With ``first_by``, only the first counted row (document order) of each
-    value of that column is kept; the later listings are found on the
-    narrow columns with the other exceptions.
+    The feed is scanned once and dealt out once by ``page``. A page holds a
+    few dozen records and is landed a few times, so no page is ever a hot key.
+    Sorted by landing (latest first) and position, the first row of a page
+    names its latest landing, and copies of a row follow it directly. Files,
+    streamed micro-batches and rows built in memory take the same plan.
 
-    For a feed read straight from files, wide rows are scanned once and
-    never shuffled. Narrow aggregates over the landing columns find the
-    exceptions -- landings that are not their page's latest, and all but one
-    copy of each (fetch_id, pos) stored more than once, the copy kept being
-    the first by file and row position -- and anti-joins remove them.
-    Adaptive execution broadcasts an exception list when its measured size
-    is small (the usual case: few pages are re-landed or written twice) and
-    uses a shuffle join otherwise. Rows equal in (fetch_id, pos) are copies
-    by how pages are landed, so keeping any one of them is exact.
-
-    Other DataFrames (a streamed micro-batch, rows built in memory) have no
-    file positions and are deduplicated with a shuffle on (page, pos).
+    With ``first_by``, only the first counted row (document order) of each
+    value of that column is kept.
     """
-    try:
-        located = feed.select("*", F.col("_metadata.file_path").alias("_file"),
-                              F.col("_metadata.row_index").alias("_row"))
-    except AnalysisException:
-        counted = _current_rows_shuffled(feed)
-        return first_listing(counted, first_by) if first_by else counted
-    columns = feed.columns
-    keys = [first_by] if first_by else []
-    narrow = located.select("page", "fetch_id", "pos", "fetched_at", "_file", "_row", *keys)
-    latest = latest_landings(narrow)
-    stale = (narrow.select("page", "fetch_id").distinct()
-             .join(latest, ["page", "fetch_id"], "left_anti"))
-    copied = (narrow.groupBy("fetch_id", "pos").agg(F.count("*").alias("_n"))
-              .filter(F.col("_n") > 1).select("fetch_id", "pos"))
-    first_copy = Window.partitionBy("fetch_id", "pos").orderBy("_file", "_row")
-    dropped = (narrow.join(copied, ["fetch_id", "pos"], "left_semi")
-               .withColumn("_k", F.row_number().over(first_copy))
-               .filter(F.col("_k") > 1).select("_file", "_row"))
-    counted = (located.join(stale, ["page", "fetch_id"], "left_anti")
-               .join(dropped, ["_file", "_row"], "left_anti"))
-    if first_by:
-        counted_narrow = (narrow.join(stale, ["page", "fetch_id"], "left_anti")
-                          .join(dropped, ["_file", "_row"], "left_anti")
-                          .select(first_by, "page", "pos"))
-        counted = counted.join(later_listings(counted_narrow, first_by), ["page", "pos"], "left_anti")
-    return counted.select(*columns)
-
-
-def _current_rows_shuffled(feed: DataFrame) -> DataFrame:
-    columns = feed.columns
-    kept = feed.join(latest_landings(feed), ["page", "fetch_id"], "left_semi").select(*columns)
-    return kept.dropDuplicates(["page", "pos"])
+    landings = Window.partitionBy("page").orderBy(F.desc("fetched_at"), F.desc("fetch_id"), "pos")
+    row = F.struct("fetch_id", "pos")
+    counted = (feed.withColumn("_latest", F.first("fetch_id").over(landings))
+               .withColumn("_before", F.lag(row).over(landings))
+               .filter(F.col("fetch_id").eqNullSafe(F.col("_latest")) & ~row.eqNullSafe(F.col("_before")))
+               .select(*feed.columns))
+    return first_listing(counted, first_by) if first_by else counted

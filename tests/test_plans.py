@@ -37,6 +37,16 @@ def test_cart_line_scan_reads_only_needed_columns(spark, small):
     assert all("discountPercentage" not in s for s in wide)
 
 
+def test_cart_lines_take_one_scan_and_one_shuffle(spark, small):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tree = plan_text(tables.carts_table_job(spark, small)).split("\n\n")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert tree.count("Scan parquet") == 1 and tree.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("job", [tables.users_table_job, tables.user_summaries_job,
                                  reports.purchaser_spend_job, tables.products_table_job])
 def test_results_do_not_depend_on_partitioning(spark, odd, job):
