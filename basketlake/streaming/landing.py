@@ -94,12 +94,7 @@ class LandingStore:
         self._overwrite(pages, self.pages_path)
 
     def _overwrite(self, df: DataFrame, path: str) -> None:
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            df.write.mode("overwrite").partitionBy("bucket").parquet(path)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
 def stream_into_store(spark: SparkSession, source: str, store: LandingStore, checkpoint: str,
