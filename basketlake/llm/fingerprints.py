@@ -14,15 +14,23 @@ TABLES = 3
 BASE_WIDTH = 8
 ROUNDS = 12
 CHECK_BITS = 16
+# A paragraph is a line; after this many characters it also ends with a sentence.
+LONG = 200
+PARAGRAPH = rf"([^\n]{{{LONG},}}?(?:[.!?](?=\s)|(?=\n)|\z)|[^\n]+)"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """A 64-bit digest for each different paragraph (line); its low bits check the others."""
+    """A 64-bit digest for each different paragraph; its low bits check the others.
+
+    Long lines are several paragraphs, so that texts of one line can be partly alike. Blank lines don't
+    count; a text without any other (null and empty ones too) is one empty paragraph.
+    """
     def digest(paragraph: Column) -> Column:
         value = F.shiftleft(F.shiftrightunsigned(F.xxhash64(paragraph), CHECK_BITS), CHECK_BITS)
         return value.bitwiseOR(check(value))
 
-    return F.array_distinct(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), digest))
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(1))
+    return F.array_distinct(F.transform(F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(""))), digest))
 
 
 def check(value: Column) -> Column:
