@@ -58,10 +58,12 @@ def peel(cells: DataFrame, keys: list[str], table: int) -> DataFrame:
     """Take out the digests that stand alone in a cell of one table, there and in the other tables."""
     alone = ((F.floor(F.col("cell") / F.col("width")) == table) & (F.abs("n") == 1) & (check(F.col("x")) ==
              F.col("x").bitwiseAND(F.lit((1 << CHECK_BITS) - 1))) & (cell(F.col("x"), table, F.col("width")) == F.col("cell")))
-    gone = [F.struct(cell(F.col("x"), other, F.col("width")).alias("cell"), (-F.col("n")).cast("int").alias("n"), F.col("x").alias("x"),
-                     F.lit(1 if other == table else 0).alias("found")) for other in range(TABLES)]
+    gone = [F.struct(cell(F.col("x"), other, F.col("width")).alias("cell"), (-F.col("n")).cast("int").alias("n"),
+                     F.col("x").alias("x"), F.lit(0).alias("found")) for other in range(TABLES) if other != table]
+    # What is found is counted in one row for each pair, so solved cells leave no rows behind.
+    counted = F.struct(F.lit(-1).alias("cell"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("x"), F.lit(1).alias("found"))
     same = F.struct("cell", "n", "x", "found")
-    return (cells.withColumn("_part", F.explode(F.when(alone, F.array(same, *gone)).otherwise(F.array(same))))
+    return (cells.withColumn("_part", F.explode(F.when(alone, F.array(counted, *gone)).otherwise(F.array(same))))
             .select(*keys, "width", "_part.*").groupBy(*keys, "width", "cell")
             .agg(F.sum("n").cast("int").alias("n"), F.bit_xor("x").alias("x"), F.sum("found").cast("int").alias("found"))
             .filter("n != 0 or x != 0 or found != 0"))
