@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.llm.words import flat_lists, slices_of, word_hashes
@@ -16,8 +16,13 @@ from basketlake.session import materialize
 SHINGLE = 5
 # Samples are compared in bands: two texts meet if all samples of a band agree. Short bands find the
 # pairs; long ones gather closer texts again within a large group, under a leader of their own.
+SHORT_BANDS = 10
 BANDS = [range(i, i + 3) for i in range(0, 30, 3)] + [range(i, i + 6) for i in range(0, 30, 6)]
 SAMPLES = 30
+# One byte of each sample is kept after the bands, eight to a number, to pass over pairs that are far from alike.
+SKETCH = -(-SAMPLES // 8)
+# So many texts of a band value lead in the first round after the single leader, and so many times more in each other.
+GROWTH = 16
 # Documents that hold a shingle are counted in this many cells; the table has this size for any corpus.
 CELLS = 1 << 16
 SLICE = 40_000
@@ -99,7 +104,7 @@ def weighted(value: np.ndarray, times: np.ndarray, rarity: np.ndarray) -> np.nda
 
 
 def band_hashes(column: pa.Array, rarity: np.ndarray) -> pa.Array:
-    """Per document one hash for each band of samples (no words: an empty list).
+    """Per document one hash for each band of samples, then the sketch of all samples (no words: an empty list).
 
     Improved consistent weighted sampling: for each sample number a shingle of weight w draws a rate r
     and a scale c, both gamma distributed, and an offset b. It takes the step t = floor(ln w / r + b) and
@@ -107,7 +112,7 @@ def band_hashes(column: pa.Array, rarity: np.ndarray) -> pa.Array:
     draw the same with a probability equal to their weighted Jaccard similarity.
     """
     words, starts = flat_lists(column)
-    result = np.zeros((len(column), len(BANDS)), np.uint64)
+    result = np.zeros((len(column), len(BANDS) + SKETCH), np.uint64)
     for begin, end in slices_of(starts, SLICE):
         owner, value, times = shingles(words[starts[begin]:starts[end]], starts[begin:end + 1] - starts[begin])
         if not len(owner):
@@ -135,8 +140,10 @@ def band_hashes(column: pa.Array, rarity: np.ndarray) -> pa.Array:
             for k in members:
                 joined = mix(joined + samples[k]) * np.uint64(0x9E3779B97F4A7C15)
             result[begin + rows, band] = joined
+        for k in range(SAMPLES):
+            result[begin + rows, len(BANDS) + k // 8] |= (samples[k] >> np.uint64(56)) << np.uint64(8 * (k % 8))
     filled = np.diff(starts) > 0
-    offsets = np.append(0, np.cumsum(filled * len(BANDS))).astype(np.int32)
+    offsets = np.append(0, np.cumsum(filled * result.shape[1])).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(result[filled].ravel().view(np.int64)))
 
 
@@ -158,20 +165,28 @@ def similarity(left: pa.Array, right: pa.Array, rarity: np.ndarray) -> pa.Array:
     return pa.array(result)
 
 
-def similar_pairs(signed: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
-    """Pairs of different texts (``a``, ``b``) that share a band and reach the similarity.
+def most_differing(threshold: float) -> int:
+    """In how many samples two texts of this similarity differ at most, but for one pair in 10,000."""
+    beyond, most = 1.0, -1
+    while beyond > 1e-4 and most < SAMPLES:
+        most += 1
+        beyond -= math.comb(SAMPLES, most) * (1 - threshold) ** most * threshold ** (SAMPLES - most)
+    return most
 
-    ``signed`` has one row per different text: ``text_id`` and ``bands``; ``texts`` the texts by the
-    same id. Each band value's texts are paired with one leader, never all with each other; every band
-    value chooses its leader by another hash, so members of a group meet many of the others.
-    """
-    members = signed.select("text_id", F.explode("bands").alias("band"))
-    leaders = (members.groupBy("band").agg(F.min_by("text_id", F.xxhash64("text_id", "band")).alias("leader"),
-                                           F.count("*").alias("_n")).filter("_n > 1"))
-    pairs = materialize(
-        members.join(leaders, "band").filter("text_id != leader")
-        .select(F.least("text_id", "leader").alias("a"), F.greatest("text_id", "leader").alias("b")).distinct(),
-        "dedup-pairs")
+
+def differing_samples(left: str, right: str) -> Column:
+    """The number of samples in which two sketches differ: bytes that are not zero after an exclusive or."""
+    total = F.lit(0)
+    for place in range(SKETCH):
+        bits = F.col(left)[place].bitwiseXOR(F.col(right)[place])
+        for shift in (4, 2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        total += F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return total
+
+
+def alike_pairs(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) whose texts reach the similarity."""
     wanted = materialize(pairs.select(F.col("a").alias("text_id")).unionByName(pairs.select(F.col("b").alias("text_id")))
                          .distinct(), "dedup-candidates")
     small = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
@@ -179,9 +194,58 @@ def similar_pairs(signed: DataFrame, texts: DataFrame, rarity: np.ndarray, thres
     score = F.arrow_udf(lambda left, right: similarity(left, right, rarity), "double")
     left = compared.select(F.col("text_id").alias("a"), F.col("text").alias("_left"))
     right = compared.select(F.col("text_id").alias("b"), F.col("text").alias("_right"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", score(word_hashes(F.col("_left")), word_hashes(F.col("_right"))).alias("similarity"))
-            .filter(F.col("similarity") >= threshold).select("a", "b"))
+    return materialize(pairs.join(left, "a").join(right, "b")
+                       .select("a", "b", score(word_hashes(F.col("_left")), word_hashes(F.col("_right"))).alias("similarity"))
+                       .filter(F.col("similarity") >= threshold).select("a", "b"), "dedup-links")
+
+
+def linked_texts(signed: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
+    """The classes of texts connected by pairs that share a band and reach the similarity: ``text_id``, ``label``.
+
+    ``signed`` has one row per different text: ``text_id`` and ``bands``; ``texts`` the texts by the
+    same id. First each band value's texts are compared with one leader, chosen by another hash for every
+    value. That joins most groups. Where a band value still holds several classes, texts outside the
+    leader's class lead in turn, more of them in each round, and are compared with every text of another
+    class, until all have led. So no pair is left out that could join two classes, and texts that are in
+    one class already are not compared with each other.
+    """
+    def ordered(found: DataFrame) -> DataFrame:
+        return found.select(F.least("text_id", "leader").alias("a"), F.greatest("text_id", "leader").alias("b")).distinct()
+
+    members = (signed.select("text_id", F.posexplode(F.slice("bands", 1, len(BANDS))).alias("place", "band"))
+               .withColumn("turn", F.xxhash64("text_id", "band")))
+    leaders = (members.groupBy("band").agg(F.min_by("text_id", "turn").alias("leader"), F.count("*").alias("held"))
+               .filter("held > 1"))
+    members = materialize(members.join(leaders, "band"), "dedup-members")
+    pairs = materialize(ordered(members.filter("text_id != leader")), "dedup-pairs")
+    links = alike_pairs(pairs, texts, rarity, threshold)
+    # Texts that share a long band share the short ones in it.
+    members = members.filter(F.col("place") < SHORT_BANDS).drop("place")
+    led, leading = 0, GROWTH
+    sketches = signed.select("text_id", F.slice("bands", len(BANDS) + 1, SKETCH).alias("sketch"))
+    while True:
+        labels = connected_components(links, "a", "b").select(F.col("node").alias("text_id"), "label")
+        classed = (members.filter(F.col("held") > led).join(labels, "text_id", "left")
+                   .withColumn("label", F.coalesce("label", "text_id")))
+        mixed = (classed.groupBy("band").agg(F.max(F.when(F.col("text_id") == F.col("leader"), F.col("label"))).alias("main"),
+                                             F.min("label").alias("_low"), F.max("label").alias("_high"))
+                 .filter("_low != _high").select("band", "main"))
+        classed = materialize(classed.join(mixed, "band").join(sketches, "text_id"), "dedup-mixed")
+        if classed.isEmpty():
+            return labels
+        turn = (F.col("turn") / 2.0 ** 64 + 0.5) * F.col("held")
+        chosen = (classed.filter((F.col("label") != F.col("main")) & (turn >= led) & (turn < leading))
+                  .select("band", F.col("text_id").alias("_leader"), F.col("turn").alias("_turn"),
+                          F.col("label").alias("_label"), F.col("sketch").alias("_sketch")))
+        small = F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS // 5 else chosen
+        pairs = materialize(ordered(
+            classed.join(small, "band").filter("label != _label and text_id != leader and (label = main or turn > _turn)")
+            .filter(differing_samples("sketch", "_sketch") <= most_differing(threshold))
+            .select("text_id", F.col("_leader").alias("leader"))), "dedup-pairs")
+        if not pairs.isEmpty():
+            links = links.unionByName(alike_pairs(pairs, texts, rarity, threshold))
+        members = classed.drop("main", "label", "sketch")
+        led, leading = leading, leading * GROWTH
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -199,8 +263,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     named = docs.select("doc_id", "text", text_id.alias("text_id"))
     rows = materialize(named.select("doc_id", "text_id", bands(word_hashes(F.col("text"))).alias("bands")), "dedup-bands")
     signed = rows.filter("text_id is not null").groupBy("text_id").agg(F.first("bands").alias("bands"))
-    pairs = materialize(similar_pairs(signed, named.select("text_id", "text"), rarity, threshold), "dedup-links")
-    labels = connected_components(pairs, "a", "b").select(F.col("node").alias("text_id"), "label")
+    labels = linked_texts(signed, named.select("text_id", "text"), rarity, threshold)
     grouped = materialize(rows.select("doc_id", "text_id").join(labels, "text_id", "left")
                           .withColumn("_class", F.coalesce("label", "text_id")), "dedup-classes")
     least = (grouped.filter("_class is not null").groupBy("_class").agg(F.min("doc_id").alias("_least")))

@@ -80,6 +80,27 @@ def test_near_duplicates_share_a_class_and_one_stays(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_close_texts_of_one_template_share_a_class(spark):
+    rng = random.Random(7)
+    template, rows = text_of(rng, 240).split(), []
+    for i in range(0, 120, 2):
+        words = list(template)
+        for place in rng.sample(range(5, 230), 4):
+            words[place] = text_of(rng, 1)
+        rows += [(i, " ".join(words)), (i + 1, " ".join([*words[:-3], "changed", *words[-2:]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = {row.doc_id: row.class_id for row in near_duplicate_classes(docs).collect()}
+    hashes = [{hash(tuple(text.split()[k:k + 5])) for k in range(236)} for _, text in rows]
+    expected = list(range(120))
+    for i in range(120):
+        for j in range(i):
+            if len(hashes[i] & hashes[j]) >= 0.8 * len(hashes[i] | hashes[j]):
+                expected = [expected[j] if x == expected[i] else x for x in expected]
+    assert len(set(expected)) > 40
+    assert sum(classes[i] == classes[i + 1] for i in range(0, 120, 2)) == 60
+    assert len(set(classes.values())) >= len(set(expected))
+
+
 def test_surrogates_are_consistent_distinct_and_keep_the_format(spark):
     # Addresses, numbers and names are made up for the test.
     texts = ["from ann.34@mail7.example.com or ANN.34@MAIL7.EXAMPLE.COM", "call +1 (017) 555-7713, +10175557713",
