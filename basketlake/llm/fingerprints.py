@@ -14,23 +14,44 @@ TABLES = 3
 BASE_WIDTH = 8
 ROUNDS = 12
 CHECK_BITS = 16
-# A paragraph is a line; after this many characters it also ends with a sentence.
-LONG = 200
-PARAGRAPH = rf"([^\n]{{{LONG},}}?(?:[.!?](?=\s)|(?=\n)|\z)|[^\n]+)"
+
+
+def pieces(text: Column) -> Column:
+    """The lines of a text, cut further after every word whose hash is less than those of both words beside it.
+
+    A piece has three words on average. Where a line is cut depends on the words around the cut alone, so
+    texts that share some ten words in a row nearly always share a piece, wherever these stand.
+    """
+    words = F.split(text, r"[ \t]+")
+
+    def joined(hashes: Column) -> Column:
+        def least(place: Column) -> Column:
+            own = F.get(hashes, place)
+            return (own < F.coalesce(F.get(hashes, place - 1), F.lit(2**63 - 1))) & (
+                own < F.coalesce(F.get(hashes, place + 1), F.lit(2**63 - 1)))
+
+        return F.array_join(F.transform(words, lambda word, place: F.concat(
+            word, F.when(least(place), F.lit("\n")).otherwise(F.lit(" ")))), "")
+
+    # The array of one element holds the hashes, so that they are computed once for each text.
+    cut = F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), joined)[0]
+    return F.filter(F.transform(F.split(cut, "\n"), lambda piece: F.trim(piece)), lambda piece: piece != "")
 
 
 def paragraph_digests(text: Column) -> Column:
     """A 64-bit digest for each different paragraph; its low bits check the others.
 
-    Long lines are several paragraphs, so that texts of one line can be partly alike. Blank lines don't
-    count; a text without any other (null and empty ones too) is one empty paragraph.
+    Paragraphs are short pieces of lines, so that short texts and texts of one line can be partly alike. Blank
+    lines don't count; a text without any other (null and empty ones too) is one empty paragraph.
     """
     def digest(paragraph: Column) -> Column:
         value = F.shiftleft(F.shiftrightunsigned(F.xxhash64(paragraph), CHECK_BITS), CHECK_BITS)
         return value.bitwiseOR(check(value))
 
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(1))
-    return F.array_distinct(F.transform(F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(""))), digest))
+    # An empty paragraph stands in for none at all.
+    found = F.transform(F.array(pieces(F.coalesce(text, F.lit("")))), lambda found: F.when(
+        F.size(found) > 0, found).otherwise(F.array(F.lit(""))))[0]
+    return F.array_distinct(F.transform(found, digest))
 
 
 def check(value: Column) -> Column:

@@ -134,16 +134,27 @@ def test_sketches_count_the_paragraphs_that_differ(spark):
     assert same[0] == same[1] != same[2]
 
 
-def test_long_lines_are_cut_after_sentences(spark):
+def test_lines_are_cut_into_short_pieces(spark):
     rng = random.Random(6)
     sentences = [f"{text_of(rng, 20)}." for _ in range(30)]
     texts = [" ".join(sentences), " ".join(sentences[:15] + sentences[:10]), "a" * 300_000, "\n\n", "", None]
     docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "id long, text string")
     found = {row.id: row.digests for row in docs.select("id", paragraph_digests(F.col("text")).alias("digests")).collect()}
-    assert len(found[0]) == 15 and len(set(found[0]) & set(found[1])) >= 7
+    assert len(found[0]) > 150 and len(set(found[0]) & set(found[1])) >= 75
     assert [len(found[i]) for i in range(2, 6)] == [1, 1, 1, 1] and found[3] == found[4] == found[5]
 
 
+def test_short_texts_share_pieces_with_their_edited_version(spark):
+    rng = random.Random(8)
+    rows = []
+    for _ in range(200):
+        half = text_of(rng, 12)
+        rows.append((f"{half} {text_of(rng, 12)}", f"{half} {text_of(rng, 12)}"))
+    docs = spark.createDataFrame(rows, "a string, b string")
+    shared = docs.select(F.size(F.array_intersect(paragraph_digests(F.col("a")), paragraph_digests(F.col("b")))).alias("n"))
+    assert min(row.n for row in shared.collect()) > 0
+
+
 def test_next_text_goes_down_the_ids_and_around(spark):
     ids = [3, 900, 17, 18, 19, 250, 5000, -4]
     docs = spark.createDataFrame([(i, f"t{i}" if i != 18 else None) for i in ids], "doc_id long, text string")
