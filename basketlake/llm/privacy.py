@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,13 @@ def choice(digits: Column, place: int, options: Column) -> Column:
     return F.element_at(options, F.conv(F.substring(digits, 2 * place + 1, 2), 16, 10).cast("int") % 16 + 1)
 
 
+def syllables(digits: Column, count: Column, script: str) -> Column:
+    """So many syllables (at most 30) drawn by the digits after the first two."""
+    places = F.slice(F.sequence(F.lit(1), F.lit(30)), F.lit(1), F.least(count, F.lit(30)))
+    return F.array_join(F.transform(places, lambda place: F.element_at(
+        words_of(SYLLABLES[script]), F.conv(F.substr(digits, 2 * place + 1, F.lit(2)), 16, 10).cast("int") % 16 + 1)), "")
+
+
 def refilled(shape: Column, digits: Column) -> Column:
     """The same string with every digit and letter replaced by one of its kind; other characters stay."""
     def fill(character: Column, place: Column) -> Column:
@@ -77,37 +86,47 @@ def is_name(value: Column) -> Column:
     return value.rlike(rf"^(?:{FEMALE}|{MALE})\.? ")
 
 
+def is_female(value: Column) -> Column:
+    return value.rlike(rf"^(?:{FEMALE})\.? ")
+
+
 def identity(value: Column) -> Column:
     """What two mentions of the same thing share: no case, and no separators between digits."""
     plain = F.lower(value)
-    return (F.when(is_name(value), F.regexp_replace(value, r"^\S+ ", "@name "))
+    gender = F.when(is_female(value), F.lit("@female ")).otherwise(F.lit("@male "))
+    return (F.when(is_name(value), F.concat(gender, F.lower(F.regexp_replace(value, r"^\S+ ", ""))))
             .when(value.rlike(r"^[+\d][\d ().-]*$") & ~value.rlike(r"^[\d.]+\.[\d.]+$"),
                   F.regexp_replace(value, r"[ ().-]", "")).otherwise(plain))
 
 
-def person(female: Column, cyrillic: Column) -> Column:
-    """A person's name from the columns ``family`` and ``given`` of drawn digits. The title stays as it is."""
-    def one(script: str) -> Column:
-        parts = words_of(SYLLABLES[script])
-        first = F.when(female, choice(F.col("given"), 0, words_of(GIVEN["female", script]))).otherwise(
+def surname(key: str, family: Column, attempt: Column) -> Column:
+    """A made-up surname in the script of a real one. Each further attempt adds a syllable, so they can't run out."""
+    digits = drawn(key, family, attempt)
+    return F.initcap(F.when(family.rlike(r"\p{IsCyrillic}"), syllables(digits, attempt + 4, "cyrillic"))
+                     .otherwise(syllables(digits, attempt + 4, "latin")))
+
+
+def person(female: Column) -> Column:
+    """A person's name from the columns ``surname`` and ``given``, of drawn digits. The title stays as it is."""
+    def first(script: str) -> Column:
+        chosen = F.when(female, choice(F.col("given"), 0, words_of(GIVEN["female", script]))).otherwise(
             choice(F.col("given"), 0, words_of(GIVEN["male", script])))
-        last = F.initcap(F.concat(*[choice(F.col("family"), place, parts) for place in range(4)]))
-        return F.concat_ws(" ", F.regexp_extract("value", r"^(\S+)", 1),
-                           F.when(F.col("value").rlike(r"^\S+ \S+ \S+$"), first), last)
+        return F.concat(chosen, syllables(F.col("given"), F.col("attempt"), script))
 
-    return F.when(cyrillic, one("cyrillic")).otherwise(one("latin"))
+    given = F.when(F.col("surname").rlike(r"\p{IsCyrillic}"), first("cyrillic")).otherwise(first("latin"))
+    return F.concat_ws(" ", F.regexp_extract("value", r"^(\S+)", 1),
+                       F.when(F.col("value").rlike(r"^\S+ \S+ \S+$"), given), F.col("surname"))
 
 
 def add_surrogates(values: DataFrame, key: str) -> DataFrame:
-    """Add ``made`` to rows of ``value``, ``name`` (its identity) and ``attempt``.
+    """Add ``made`` to rows of ``value``, ``name`` (its identity), ``surname`` (made up, for names) and ``attempt``.
 
-    It has the kind, format, script and gender of the value, and its upper case. A surname depends on the
-    surname alone, so shorter mentions of a person agree with longer ones.
+    It has the kind, format, script and gender of the value, and its upper case. Surnames are given, so
+    shorter mentions of a person agree with longer ones whatever the attempt.
     """
     value, name, size = F.col("value"), F.col("name"), F.length("name")
     drawn_ = values.withColumns({
         "digits": drawn(key, name, F.col("attempt")),
-        "family": drawn(key, F.lower(F.regexp_extract("value", r"(\S+)$", 1)), F.col("attempt")),
         "given": drawn(key, F.lower(F.regexp_extract("value", r" (\S+) \S+$", 1)), F.col("attempt")),
     }).withColumn("numbers", F.translate("digits", "abcdef", "036925"))
     digits, numbers = F.col("digits"), F.col("numbers")
@@ -126,35 +145,44 @@ def add_surrogates(values: DataFrame, key: str) -> DataFrame:
             .when(value.startswith("+"), put_back(F.concat(country, numbers), value))
             .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), address)
             .when(value.rlike(r"^[\d -]+$") & (size < 20), put_back(card, value))
-            .when(is_name(value), person(value.rlike(rf"^(?:{FEMALE})\.? "), value.rlike(r"\p{IsCyrillic}")))
+            .when(is_name(value), person(is_female(value)))
             .otherwise(F.substr(F.concat(digits, F.sha2(digits, 256)), F.lit(1), size)))
     return (drawn_.withColumn("made", made)
             .withColumn("made", F.when((value == F.upper(value)) & value.rlike(r"\p{Lu}"), F.upper("made")).otherwise(F.col("made")))
             .select(*values.columns, "made"))
 
 
-def settle_attempts(names: DataFrame, key: str) -> DataFrame:
+def settle_attempts(names: DataFrame, draw: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Which draw gives each value a surrogate of its own: ``name``, ``attempt``.
 
-    ``names`` has each different ``name`` once, with a ``value`` that stands for it. A surrogate is taken if
+    ``names`` has each different ``name`` once, with what ``draw`` needs to add the name of its surrogate for an
+    ``attempt``, as ``held``. A surrogate is taken if
     it is a real value of the corpus or another value got it before, in order of name. Values turned down
     draw again, until none is left; only they are looked at again.
     """
     left, attempt, settled = names, 0, None
     taken = names.select(F.col("name").alias("held"))
     while True:
-        tried = materialize(add_surrogates(left.withColumn("attempt", F.lit(attempt)), key)
-                            .withColumn("held", identity(F.col("made"))), "privacy-tried")
+        tried = materialize(draw(left.withColumn("attempt", F.lit(attempt))), "privacy-tried")
         won = (tried.groupBy("held").agg(F.min("name").alias("name")).join(taken, "held", "left_anti")
                .withColumn("attempt", F.lit(attempt)))
         won = materialize(won, "privacy-won")
         settled = won if settled is None else settled.unionByName(won)
-        left = tried.join(won, "name", "left_anti").select("name", "value")
+        left = tried.join(won, "name", "left_anti").select(*names.columns)
         if left.isEmpty():
             return settled.select("name", "attempt")
         taken, attempt = taken.unionByName(won.select("held")), attempt + 1
 
 
+def with_surnames(values: DataFrame, key: str) -> DataFrame:
+    """Add the made-up ``surname`` to rows of ``value``: one for each real surname, null for what is not a name."""
+    family = F.lower(F.regexp_extract("value", r"(\S+)$", 1))
+    real = values.filter(is_name(F.col("value"))).select(family.alias("name")).distinct()
+    settled = settle_attempts(real, lambda rows: rows.withColumn("held", F.lower(surname(key, F.col("name"), F.col("attempt")))))
+    made = settled.select(F.col("name").alias("_family"), surname(key, F.col("name"), F.col("attempt")).alias("surname"))
+    return values.withColumn("_family", family).join(made, "_family", "left").drop("_family")
+
+
 def replace_private(docs: DataFrame, key: str = "surrogates") -> DataFrame:
     """Replace e-mail and network addresses, phone and card numbers, names after a title, and long hex secrets.
 
@@ -169,8 +197,12 @@ def replace_private(docs: DataFrame, key: str = "surrogates") -> DataFrame:
         docs.filter(F.col("text").rlike(HINT))
         .select(F.xxhash64("text").alias("_text_id"), F.explode(matches).alias("value")).distinct()
         .withColumn("name", identity(F.col("value"))), "privacy-mentions")
-    attempts = settle_attempts(mentions.groupBy("name").agg(F.min("value").alias("value")), key)
-    values = add_surrogates(mentions.select("value", "name").distinct().join(attempts, "name"), key)
+    # Surnames are settled first, then given names among those who share one.
+    found = materialize(with_surnames(mentions.select("value", "name").distinct(), key), "privacy-values")
+    attempts = settle_attempts(
+        found.groupBy("name").agg(F.min("value").alias("value"), F.first("surname").alias("surname")),
+        lambda rows: add_surrogates(rows, key).withColumn("held", identity(F.col("made"))))
+    values = add_surrogates(found.join(attempts, "name"), key)
     made = (mentions.join(values.select("value", "made"), "value").groupBy("_text_id")
             .agg(F.map_from_entries(F.collect_list(F.struct("value", "made"))).alias("_made")))
     made = materialize(made, "privacy-surrogates")

@@ -118,6 +118,20 @@ def test_surrogates_are_consistent_distinct_and_keep_the_format(spark):
     assert len(set(found[7:])) == 24 and not set(found[7:]) & set(texts)
 
 
+def test_people_of_one_surname_keep_it_and_names_do_not_run_out(spark):
+    # Names are made up for the test.
+    people = [f"Mr. {a}{b} Smith" for a in "ABCDEFGH" for b in ("al", "en", "ir", "os", "um")]
+    texts = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(["Mr. Smith", "Mrs. Smith", *people])],
+                                  "doc_id long, text string")
+    letters = F.translate(F.lpad(F.col("id").cast("string"), 6, "0"), "0123456789", "qwxyzjkcvu")
+    many = spark.range(70_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("Herr Q"), letters).alias("text"))
+    found = {row.doc_id: row.text for row in replace_private(texts.unionByName(many)).collect()}
+    smiths = [found[-1 - i] for i in range(len(people) + 2)]
+    assert len({text.split()[-1] for text in smiths}) == 1 and "Smith" not in smiths[0]
+    assert len(set(smiths)) == len(smiths)
+    assert len({found[i] for i in range(70_000)}) == 70_000
+
+
 def test_sketches_count_the_paragraphs_that_differ(spark):
     rng = random.Random(3)
     rows = []
