@@ -1,11 +1,10 @@
 """Refresh jobs: stage base tables as CSV, load them back, rebuild reporting tables,
 and rebuild all eight tables from the landed feeds in one checked run.
 
-Every job computes its checks before its first write and brings only counts
-to the driver. Tables are built once: intermediate results are written to
-the shared checkpoint folder and read back, which cuts lineage and lets a
-lost executor recompute only its own tasks. Target tables are Parquet
-datasets at ``<target>/<table_name>``, replaced with Spark's overwrite mode.
+Every job builds its tables once, into a new folder at the target, checks
+them there and brings only counts to the driver. Tables that pass become
+current in one step (see ``sources.tables``); until then, and when a job
+stops on the way, readers keep the previous ones.
 """
 
 from __future__ import annotations
@@ -16,9 +15,9 @@ from pyspark.sql import functions as F
 from basketlake.plans import tables as T
 from basketlake.plans.checks import key_violations, limit_violation_rows, required_fields_check
 from basketlake.schemas import BASE_TABLES, REPORTING_TABLES, TABLE_DDL, TABLE_KEYS
-from basketlake.session import materialize, output_root
+from basketlake.session import output_root
 from basketlake.sources.csv import read_csv, write_csv
-from basketlake.sources.tables import replace_table, scan_table, table_location
+from basketlake.sources.tables import TableStore, open_tables
 
 # Base table behind each staged CSV dataset (the feed's file name up to its first '.').
 STAGED_DATASETS = {"users": "users_table", "products": "products_table", "carts": "carts_table"}
@@ -32,23 +31,22 @@ class RefreshRefused(RuntimeError):
         self.report = report
 
 
-# Keys the stored reporting tables are sorted by when sorted output is asked for (NULLs last).
-SORT_KEYS = {"user_transactions": "user_id", "user_summaries": "user_id", "cart_details": "cart_id"}
+# Order in which reporting tables are stored. The later columns split a buyer with very many lines.
+STORED_ORDER = {"user_transactions": ["user_id", "cart_id", "product_id"], "user_summaries": ["user_id"],
+                "cart_details": ["cart_id", "product_id"]}
 
 
-def publish(df: DataFrame, target: str, table: str, sort: bool = False) -> None:
-    """Replace one target table with ``df`` (a Parquet folder or a JDBC URL target).
-
-    With ``sort`` the rows are range-partitioned and sorted by the table's key, NULLs last.
-    """
-    replace_table(df, target, table, SORT_KEYS.get(table) if sort else None)
-
-
-def built_tables(spark: SparkSession, location: str, names) -> tuple[T.ShopTables, dict[str, DataFrame]]:
-    """Build the named tables once each (counted feeds too) as written tables."""
+def built_tables(spark: SparkSession, location: str, names, store=None) -> tuple[T.ShopTables, dict[str, DataFrame]]:
+    """Build the named tables once each (counted feeds too), staged in ``store`` or as scratch tables."""
     shop = T.ShopTables(spark, location)
     shop.materialize_feeds()
-    return shop, shop.materialize(names)
+    return shop, build_into(shop, names, store)
+
+
+def build_into(shop: T.ShopTables, names, store=None) -> dict[str, DataFrame]:
+    if store is None:
+        return shop.materialize(names)
+    return shop.materialize(names, lambda df, table: store.stage(df, table, STORED_ORDER.get(table, ())))
 
 
 def _check_counts(df: DataFrame, table: str) -> tuple[int, int, int]:
@@ -88,14 +86,12 @@ def load_staged_csv(spark: SparkSession, staged_root: str, target: str,
 
     A table whose key check fails keeps its previous contents.
     """
-    report = []
+    report, store = [], open_tables(spark, target)
     for dataset, table in STAGED_DATASETS.items():
-        loaded = materialize(read_staged(spark, staged_root, dataset), f"loaded-{table}")
-        rows = loaded.count()
+        loaded = store.stage(read_staged(spark, staged_root, dataset), table)
         violations = key_violations(loaded, TABLE_KEYS[table]).count()
-        if violations == 0:
-            publish(loaded, target, table)
-        report.append((table, rows, violations, violations == 0))
+        report.append((table, loaded.count(), violations, violations == 0))
+    store.publish([r[0] for r in report if r[3]])
     out = spark.createDataFrame(report, "table_name string, rows_read bigint, key_violations bigint, "
                                         "loaded boolean")
     failed = [r[0] for r in report if not r[3]]
@@ -107,19 +103,15 @@ def load_staged_csv(spark: SparkSession, staged_root: str, target: str,
 # ---------------------------------------------------------------- reporting tables
 
 def refresh_reporting_tables(spark: SparkSession, location: str, target: str,
-                             raise_on_failure: bool = True, sort: bool = False) -> DataFrame:
-    """Rebuild the five reporting tables, replacing each one that passes its checks.
-
-    With ``sort``, tables with a natural order are stored sorted by their key.
-    """
-    _, built = built_tables(spark, location, REPORTING_TABLES)
+                             raise_on_failure: bool = True) -> DataFrame:
+    """Rebuild the five reporting tables, replacing those that pass their checks together."""
+    store = open_tables(spark, target)
+    _, built = built_tables(spark, location, REPORTING_TABLES, store)
     report = []
     for table in REPORTING_TABLES:
         rows, long_rows, keys = _check_counts(built[table], table)
-        ok = long_rows == 0 and keys == 0
-        if ok:
-            publish(built[table], target, table, sort)
-        report.append((table, rows, long_rows, keys, ok))
+        report.append((table, rows, long_rows, keys, long_rows == 0 and keys == 0))
+    store.publish([r[0] for r in report if r[4]])
     out = spark.createDataFrame(report, "table_name string, rows bigint, length_violations bigint, "
                                         "key_violations bigint, replaced boolean")
     failed = [r[0] for r in report if not r[4]]
@@ -135,39 +127,56 @@ REQUIRED_FIELD_TABLE = {"users": "users_table", "products": "products_table", "c
 ALL_TABLES = BASE_TABLES + REPORTING_TABLES
 
 
-def full_refresh(spark: SparkSession, location: str, target: str,
-                 raise_on_failure: bool = True, sort: bool = False) -> DataFrame:
-    """Rebuild all eight tables from the landed feeds at ``location`` into ``target``.
+def table_violations(shop: T.ShopTables, built: dict[str, DataFrame]) -> list[tuple[str, int, int]]:
+    """(table, rows, violations) of all eight tables: keys, limits of the reporting tables, required feed fields.
 
-    All tables are built and written to the shared checkpoint folder first,
-    then every check runs: keys of all tables, text and money limits of the
-    reporting tables, and required fields of each feed (charged to the base
-    table built from it). Only when no table has a violation are all eight published;
-    otherwise none is, and every target table keeps its previous contents.
-    Publishing overwrites each table from its built copy, so a rerun after a
-    stop part-way through publishing leaves exactly the tables of a clean run.
+    Fields that a feed lacks are charged to the base table built from it.
     """
-    shop, built = built_tables(spark, location, ALL_TABLES)
     missing = (required_fields_check(shop.users_feed, shop.products_feed, shop.carts_feed)
                .groupBy("feed").agg(F.sum("missing").alias("missing")).collect())
     missing_by_table = {REQUIRED_FIELD_TABLE[r["feed"]]: int(r["missing"]) for r in missing}
-    counts = {}
+    counts = []
     for table in ALL_TABLES:
         rows, long_rows, keys = _check_counts(built[table], table)
         if table in BASE_TABLES:
             long_rows = 0  # base tables are checked like a load: keys and required fields only
-        counts[table] = (rows, long_rows + keys + missing_by_table.get(table, 0))
-    ok = all(v == 0 for _, v in counts.values())
+        counts.append((table, rows, long_rows + keys + missing_by_table.get(table, 0)))
+    return counts
+
+
+def full_refresh(spark: SparkSession, location: str, target: str, raise_on_failure: bool = True) -> DataFrame:
+    """Rebuild all eight tables from the landed feeds at ``location`` into ``target``.
+
+    All tables are built and checked before any of them shows. Only when no table has a violation are they
+    published, all in one step; otherwise every target table keeps its previous contents, as it does when
+    the run stops at any point before.
+    """
+    store = open_tables(spark, target)
+    shop, built = built_tables(spark, location, ALL_TABLES, store)
+    counts = table_violations(shop, built)
+    ok = all(violations == 0 for _, _, violations in counts)
     if ok:
-        for table in ALL_TABLES:
-            publish(built[table], target, table, sort)
-    out = spark.createDataFrame([(t, counts[t][0], counts[t][1], ok) for t in ALL_TABLES],
+        store.publish(ALL_TABLES)
+    else:
+        store.discard()
+    out = spark.createDataFrame([(*row, ok) for row in counts],
                                 "table_name string, rows bigint, violations bigint, written boolean")
     if not ok and raise_on_failure:
         raise RefreshRefused("checks failed; no table was replaced", out)
     return out
 
 
+def write_base_table(spark: SparkSession, location: str, table: str, target: str, raise_on_failure: bool = True) -> DataFrame:
+    """Build one base table and replace the stored one, unless its key is NULL or repeated; returns its rows."""
+    store = open_tables(spark, target)
+    rows = store.stage(T.ShopTables(spark, location).table(table), table)
+    if key_violations(rows, TABLE_KEYS[table]).isEmpty():
+        store.publish([table])
+    elif raise_on_failure:
+        raise RefreshRefused(f"the key of {table} is NULL or repeated; previous contents kept", rows)
+    return rows
+
+
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """True when two DataFrames hold the same multiset of rows (distributed comparison)."""
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
@@ -180,22 +189,19 @@ def verify_target(spark: SparkSession, location: str, target: str) -> DataFrame:
     target equals the clean build; an absent table counts as consistent only
     when a clean run would not have written it.
     """
-    from py4j.protocol import Py4JJavaError
-    from pyspark.errors import AnalysisException
-
     _, built = built_tables(spark, location, ALL_TABLES)
-    rows = []
+    store, rows = TableStore(spark, target), []
     for table in ALL_TABLES:
-        try:
-            stored = scan_table(spark, target, table)
+        if store.has(table):
+            stored = store.scan(table)
             rows.append((table, stored.count(), same_rows(stored, built[table])))
-        except (AnalysisException, Py4JJavaError):
+        else:
             rows.append((table, None, None))
     return spark.createDataFrame(rows, "table_name string, rows bigint, matches_clean_build boolean")
 
 
 def refresh_after_stop(spark: SparkSession, location: str, target: str) -> DataFrame:
-    """Rerun the full refresh on a target a stopped run may have left half-replaced.
+    """Rerun the full refresh on a target where a run stopped part-way through writing.
 
     Returns the rerun's report joined with a check of every target table
     against a clean build; when the rerun wrote, every table must match.
@@ -208,6 +214,18 @@ def refresh_after_stop(spark: SparkSession, location: str, target: str) -> DataF
 
 # ---------------------------------------------------------------- jobs
 
+def users_table_job(spark: SparkSession, location: str) -> DataFrame:
+    return write_base_table(spark, location, "users_table", output_root(spark, "shop"), raise_on_failure=False)
+
+
+def products_table_job(spark: SparkSession, location: str) -> DataFrame:
+    return write_base_table(spark, location, "products_table", output_root(spark, "shop"), raise_on_failure=False)
+
+
+def carts_table_job(spark: SparkSession, location: str) -> DataFrame:
+    return write_base_table(spark, location, "carts_table", output_root(spark, "shop"), raise_on_failure=False)
+
+
 def stage_clean_csv_job(spark: SparkSession, location: str) -> DataFrame:
     return stage_clean_csv(spark, location, output_root(spark, "staging"))
 

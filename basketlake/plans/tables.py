@@ -224,6 +224,13 @@ class ShopTables:
         self.spark, self.location, self.min_price = spark, location, min_price
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of(cls, users: DataFrame, products: DataFrame, carts: DataFrame) -> ShopTables:
+        """Tables over counted feed records that are already at hand (stored, as they are read more than once)."""
+        shop = cls(users.sparkSession, "")
+        shop._cache = {"users_feed": users, "products_feed": products, "carts_feed": carts}
+        return shop
+
     def _get(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()
@@ -301,8 +308,12 @@ class ShopTables:
         for feed in ("users_feed", "products_feed", "carts_feed"):
             self._cache[feed] = materialize(getattr(self, feed), f"counted-{feed}")
 
-    def materialize(self, names) -> dict[str, DataFrame]:
-        """Build the named tables (and what they are built from) once each, as written tables."""
+    def materialize(self, names, write=materialize) -> dict[str, DataFrame]:
+        """Build the named tables (and what they are built from) once each, as written tables.
+
+        ``write`` stores a table under its name and reads it back; tables that are only needed on the way go
+        to the scratch folder.
+        """
         needed, stack = set(), list(names)
         while stack:
             name = stack.pop()
@@ -311,7 +322,7 @@ class ShopTables:
                 stack.extend(self.DEPENDS.get(name, []))
         for name in self.ORDER:
             if name in needed and f"table:{name}" not in self._cache:
-                built = materialize(self.table(name), name)
+                built = (write if name in names else materialize)(self.table(name), name)
                 self._cache[f"table:{name}"] = built
                 if name in self._SHARED:
                     self._cache[self._SHARED[name]] = built
@@ -333,22 +344,10 @@ class ShopTables:
         return builders[name]()
 
 
-def users_table_job(spark: SparkSession, location: str) -> DataFrame:
-    return ShopTables(spark, location).users
-
-
 def cart_products_job(spark: SparkSession, location: str) -> DataFrame:
     return cart_products(counted_feed(spark, location, "carts"))
 
 
-def products_table_job(spark: SparkSession, location: str) -> DataFrame:
-    return ShopTables(spark, location).products
-
-
-def carts_table_job(spark: SparkSession, location: str) -> DataFrame:
-    return ShopTables(spark, location).lines
-
-
 def user_transactions_job(spark: SparkSession, location: str) -> DataFrame:
     return ShopTables(spark, location).transactions
 

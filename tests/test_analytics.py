@@ -98,7 +98,7 @@ def test_approx_quantiles_within_rank_error(spark, medium):
 
 
 def test_approx_top_products_bounds(spark, medium):
-    lines = tables.carts_table_job(spark, medium)
+    lines = tables.ShopTables(spark, medium).lines
     units = {r.product_id: r.u for r in lines.filter(F.col("product_id").isNotNull())
              .groupBy("product_id").agg(F.sum("quantity").alias("u")).collect()}
     total = sum(u for u in units.values() if u is not None)

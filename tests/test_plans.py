@@ -8,7 +8,21 @@ import pytest
 from basketlake.plans import audits, reports, tables
 from tests.support import rows_of_spark
 
-JOBS = [tables.users_table_job, tables.products_table_job, tables.carts_table_job,
+
+
+def users_table(spark, location):
+    return tables.ShopTables(spark, location).users
+
+
+def products_table(spark, location):
+    return tables.ShopTables(spark, location).products
+
+
+def carts_table(spark, location):
+    return tables.ShopTables(spark, location).lines
+
+
+JOBS = [users_table, products_table, carts_table,
         tables.user_transactions_job, tables.enriched_transactions_job, tables.user_summaries_job,
         tables.category_sales_summary_job, reports.purchaser_spend_job,
         reports.category_revenue_ranking_job, reports.total_sales_job, audits.dedup_conflicts_job]
@@ -29,7 +43,7 @@ def test_no_python_evaluation(spark, small, job):
 
 
 def test_cart_line_scan_reads_only_needed_columns(spark, small):
-    text = plan_text(tables.carts_table_job(spark, small))
+    text = plan_text(tables.ShopTables(spark, small).lines)
     schemas = [line for line in text.splitlines() if line.strip().startswith("ReadSchema")]
     assert schemas
     wide = [s for s in schemas if "products" in s]
@@ -41,14 +55,14 @@ def test_cart_lines_take_one_scan_and_one_shuffle(spark, small):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        tree = plan_text(tables.carts_table_job(spark, small)).split("\n\n")[0]
+        tree = plan_text(tables.ShopTables(spark, small).lines).split("\n\n")[0]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert tree.count("Scan parquet") == 1 and tree.count("Exchange") == 1
 
 
-@pytest.mark.parametrize("job", [tables.users_table_job, tables.user_summaries_job,
-                                 reports.purchaser_spend_job, tables.products_table_job])
+@pytest.mark.parametrize("job", [users_table, tables.user_summaries_job,
+                                 reports.purchaser_spend_job, products_table])
 def test_results_do_not_depend_on_partitioning(spark, odd, job):
     results = []
     for partitions in ("1", "13"):

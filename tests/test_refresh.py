@@ -1,15 +1,16 @@
-"""Refresh jobs: checks before writes, all-or-none publishing, reruns after a stop, CSV staging."""
+"""Refresh jobs: checks before writes, publishing in one step, reruns after a stop, CSV staging."""
 
 import pytest
 
 from basketlake.plans import refresh, tables
 from basketlake.schemas import BASE_TABLES
+from basketlake.sources.tables import TableStore, scan_table
 from tests.fixtures import HAND_PRODUCTS, HAND_USERS, cart, hand_landing, landed, line, write_landing
 from tests.support import rows_of_spark
 
 
 def stored(spark, target, table):
-    return spark.read.parquet(refresh.table_location(target, table))
+    return scan_table(spark, target, table)
 
 
 @pytest.fixture
@@ -47,24 +48,62 @@ def test_failed_check_writes_nothing(spark, hand, broken, tmp_path):
     assert {t: rows_of_spark(stored(spark, target, t)) for t in refresh.ALL_TABLES} == before
 
 
-def test_rerun_after_a_stop_part_way_through_publishing(spark, hand, tmp_path, monkeypatch):
+@pytest.mark.parametrize("step", ["stage", "publish"])
+def test_a_stop_changes_nothing_and_the_next_run_succeeds(spark, hand, tmp_path, monkeypatch, step):
     target = str(tmp_path / "target")
-    real_publish = refresh.publish
-    written = []
+    refresh.full_refresh(spark, hand, target)
+    before = {t: rows_of_spark(stored(spark, target, t)) for t in refresh.ALL_TABLES}
+    carts = landed([cart(500, 1, "60.00", [line(10, "Desk", "60.00", 1, "office")])])
+    changed = write_landing(spark, str(tmp_path / "changed"), HAND_USERS, HAND_PRODUCTS, carts)
+    real, calls = getattr(TableStore, step), []
+
+    def stopping(*args, **options):
+        calls.append(args)
+        if step == "publish" or len(calls) == 4:
+            raise KeyboardInterrupt("stopped part-way through writing")
+        return real(*args, **options)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TableStore, step, stopping)
+        with pytest.raises(KeyboardInterrupt):
+            refresh.full_refresh(spark, changed, target)
+    assert {t: rows_of_spark(stored(spark, target, t)) for t in refresh.ALL_TABLES} == before
+    result = refresh.refresh_after_stop(spark, changed, target).collect()
+    assert len(result) == 8 and all(r.written and r.matches_clean_build for r in result)
 
-    def stopping_publish(df, tgt, table, *args):
-        if len(written) == 3:
-            raise KeyboardInterrupt("stopped part-way through publishing")
-        written.append(table)
-        real_publish(df, tgt, table, *args)
 
-    monkeypatch.setattr(refresh, "publish", stopping_publish)
-    with pytest.raises(KeyboardInterrupt):
-        refresh.full_refresh(spark, hand, target)
-    monkeypatch.setattr(refresh, "publish", real_publish)
-    result = refresh.refresh_after_stop(spark, hand, target).collect()
-    assert all(r.written and r.matches_clean_build for r in result)
-    assert len(result) == 8
+def test_versions_switch_together_and_can_be_restored(spark, tmp_path):
+    target = str(tmp_path / "target")
+    one, two = (TableStore(spark, target) for _ in range(2))
+    assert one.versions() == [] and not one.has("a")
+    for store, rows in ((one, 3), (two, 5)):
+        for table in ("a", "b"):
+            store.stage(spark.range(rows), table)
+    one.publish(["a", "b"])
+    assert two.publish(["a"]) == 2
+    counts = lambda version=None: [two.scan(t, version).count() for t in ("a", "b")]
+    assert counts() == [5, 3] and counts(1) == [3, 3]
+    assert two.restore(1) == 3 and counts() == [3, 3] and counts(2) == [5, 3]
+    with pytest.raises(LookupError):
+        two.scan("c")
+
+
+def test_of_two_runs_that_end_together_one_fails(spark, tmp_path, monkeypatch):
+    one, two = (TableStore(spark, str(tmp_path / "target")) for _ in range(2))
+    for store in (one, two):
+        store.stage(spark.range(1), "a")
+    one.publish(["a"])
+    monkeypatch.setattr(two, "versions", lambda: [])  # what it saw before the other run ended
+    with pytest.raises(Exception, match="exist"):
+        two.publish(["a"])
+
+
+def test_base_tables_refuse_a_broken_key(spark, hand, broken, tmp_path):
+    target = str(tmp_path / "target")
+    rows = rows_of_spark(refresh.write_base_table(spark, hand, "carts_table", target))
+    with pytest.raises(refresh.RefreshRefused):
+        refresh.write_base_table(spark, broken, "carts_table", target)
+    assert rows_of_spark(stored(spark, target, "carts_table")) == rows
 
 
 def test_reporting_refresh_replaces_passing_tables(spark, hand, broken, tmp_path):
@@ -95,7 +134,7 @@ def test_stage_and_load_csv(spark, hand, broken, tmp_path):
 
 
 def test_csv_round_trip_keeps_every_value(spark, odd):
-    users = tables.users_table_job(spark, odd)
+    users = tables.ShopTables(spark, odd).users
     assert rows_of_spark(refresh.csv_round_trip_job(spark, odd)) == rows_of_spark(users)
 
 
@@ -110,9 +149,9 @@ def test_csv_round_trip_on_awkward_text(spark, tmp_path):
     assert read_csv(spark, str(tmp_path / "x"), ddl).collect() == df.collect()
 
 
-def test_sorted_publish_keeps_rows(spark, hand, tmp_path):
+def test_summaries_are_stored_in_order(spark, hand, tmp_path):
     target = str(tmp_path / "sorted")
-    refresh.full_refresh(spark, hand, target, sort=True)
+    refresh.full_refresh(spark, hand, target)
     stored_rows = stored(spark, target, "user_summaries").collect()
     assert [r.user_id for r in stored_rows] == sorted(r.user_id for r in stored_rows)
     assert rows_of_spark(stored(spark, target, "user_summaries")) == rows_of_spark(

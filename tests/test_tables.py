@@ -2,14 +2,14 @@
 
 import pytest
 
-from basketlake.plans import tables, tables_sql
+from basketlake.plans import refresh, tables, tables_sql
 from tests.support import assert_matches_sql
 
 TABLE_QUERIES = [
-    ("users_table", tables.users_table_job, tables_sql.USERS_TABLE_SQL),
+    ("users_table", refresh.users_table_job, tables_sql.USERS_TABLE_SQL),
     ("cart_products", tables.cart_products_job, tables_sql.CART_PRODUCTS_SQL),
-    ("products_table", tables.products_table_job, tables_sql.PRODUCTS_TABLE_SQL),
-    ("carts_table", tables.carts_table_job, tables_sql.CARTS_TABLE_SQL),
+    ("products_table", refresh.products_table_job, tables_sql.PRODUCTS_TABLE_SQL),
+    ("carts_table", refresh.carts_table_job, tables_sql.CARTS_TABLE_SQL),
     ("user_transactions", tables.user_transactions_job, tables_sql.USER_TRANSACTIONS_SQL),
     ("enriched_transactions", tables.enriched_transactions_job, tables_sql.ENRICHED_TRANSACTIONS_SQL),
     ("user_summaries", tables.user_summaries_job, tables_sql.USER_SUMMARIES_SQL),
