@@ -14,35 +14,30 @@ from basketlake.session import materialize
 
 # ---------------------------------------------------------------- co-purchase
 
-def cart_items(first_carts: DataFrame) -> DataFrame:
-    """Distinct (cart_id, product_id) of counted carts, each cart id by its first listing."""
-    return (first_carts.select(F.col("id").alias("cart_id"), F.explode("products.id").alias("product_id"))
-            .filter(F.col("product_id").isNotNull()).distinct())
-
-
-def frequent_pairs(items: DataFrame, item: str, min_carts: int) -> DataFrame:
-    """Unordered pairs (a < b) of items found together in at least ``min_carts`` carts.
-
-    A pair can only be that frequent if both its items are, so items in
-    fewer than ``min_carts`` carts are dropped before any pair is formed; the
-    pairs come from a self-join on cart_id over what remains, and adaptive
-    execution splits a cart with very many items across tasks.
-    """
-    if min_carts > 1:
-        frequent = items.groupBy(item).agg(F.count("*").alias("_carts")).filter(
-            F.col("_carts") >= min_carts).select(item)
-        items = items.join(frequent, item, "left_semi")
+def frequent_pairs(items: DataFrame, item: str) -> DataFrame:
+    """Unordered pairs (a < b) of items found together in a cart, with the number of such carts."""
     a = items.select("cart_id", F.col(item).alias("item_a"))
     b = items.select(F.col("cart_id").alias("_cart"), F.col(item).alias("item_b"))
     pairs = a.join(b, (a["cart_id"] == b["_cart"]) & (a["item_a"] < b["item_b"]))
-    return (pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("carts"))
-            .filter(F.col("carts") >= min_carts))
+    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("carts"))
+
+
+def baskets(first_carts: DataFrame) -> DataFrame:
+    """Per cart its buyer and the distinct products on its lines, in order."""
+    items = F.array_sort(F.array_distinct(F.filter("products.id", lambda item: item.isNotNull())))
+    return first_carts.select(F.col("userId").alias("user_id"), items.alias("items"))
 
 
 def product_pair_counts(first_carts: DataFrame, min_carts: int = 20) -> DataFrame:
     """Pairs of distinct products bought together in at least ``min_carts`` carts (each cart id once)."""
-    pairs = frequent_pairs(cart_items(first_carts), "product_id", min_carts)
-    return pairs.select(F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), "carts")
+    return basket_pairs(baskets(first_carts), min_carts)
+
+
+def basket_pairs(carts: DataFrame, min_carts: int) -> DataFrame:
+    """Count product pairs from each cart's own list, so carts are neither taken apart nor joined."""
+    first = carts.select("items", F.posexplode("items").alias("_at", "product_a"))
+    return (first.select("product_a", F.explode(F.slice("items", F.col("_at") + 2, F.size("items"))).alias("product_b"))
+            .groupBy("product_a", "product_b").agg(F.count("*").alias("carts")).filter(F.col("carts") >= min_carts))
 
 
 def cart_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -54,7 +49,7 @@ def cart_categories(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def category_pair_counts(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Pairs of distinct categories found together in at least one cart, with the cart count."""
-    pairs = frequent_pairs(cart_categories(lines, products), "category", 1)
+    pairs = frequent_pairs(cart_categories(lines, products), "category")
     return pairs.select(F.col("item_a").alias("category_a"), F.col("item_b").alias("category_b"), "carts")
 
 

@@ -40,7 +40,7 @@ CART_COLUMNS = ["cart_id", "user_id", "product_id", "quantity", "price", "total_
 LINE_FIELDS = ("id", "title", "price", "quantity", "thumbnail")
 # Name of each line field in the exploded line table.
 LINE_COLUMN = {"id": "product_id", "title": "title", "price": "price", "quantity": "quantity",
-               "thumbnail": "thumbnail"}
+               "thumbnail": "thumbnail", "discountPercentage": "discount_percentage"}
 
 
 def cart_lines(carts: DataFrame, fields=LINE_FIELDS) -> DataFrame:
@@ -96,7 +96,8 @@ def users_table_from_first(first_users: DataFrame, carts: DataFrame) -> DataFram
 
 # ---------------------------------------------------------------- products
 
-def _qualifying_lines(carts: DataFrame, min_price) -> DataFrame:
+def dear_cart_lines(carts: DataFrame, min_price=MIN_PRODUCT_PRICE) -> DataFrame:
+    """Cart lines priced above ``min_price``, from which products can be derived."""
     lines = cart_lines(carts, ("id", "title", "price", "thumbnail"))
     return lines.filter(F.col("price") > F.lit(min_price))
 
@@ -123,7 +124,7 @@ def _derived_product(lines: DataFrame) -> DataFrame:
 
 def cart_products(carts: DataFrame, min_price=MIN_PRODUCT_PRICE) -> DataFrame:
     """One candidate product per cart line priced above ``min_price``; nothing merged."""
-    return _derived_product(_qualifying_lines(carts, min_price)).select(*PRODUCT_COLUMNS)
+    return _derived_product(dear_cart_lines(carts, min_price)).select(*PRODUCT_COLUMNS)
 
 
 def products_table(products: DataFrame, carts: DataFrame, min_price=MIN_PRODUCT_PRICE) -> DataFrame:
@@ -134,12 +135,16 @@ def products_table(products: DataFrame, carts: DataFrame, min_price=MIN_PRODUCT_
     Per product_id the first candidate (catalogue in document order, then cart
     lines in cart and line order) is taken whole. Catalogue text is not stripped.
     """
+    return products_from_lines(products, dear_cart_lines(carts, min_price), min_price)
+
+
+def products_from_lines(products: DataFrame, dear_lines: DataFrame, min_price=MIN_PRODUCT_PRICE) -> DataFrame:
+    """``products_table`` given the cart lines priced above ``min_price``."""
     catalogue = (products.filter(F.col("price") > F.lit(min_price))
                  .select(F.col("id").alias("product_id"), F.col("title").alias("name"),
                          "category", "brand", "price", F.lit(0).alias("_source"),
                          "page", "pos", F.lit(0).alias("line_pos")))
-    derived = (_derived_product(_qualifying_lines(carts, min_price))
-               .withColumn("_source", F.lit(1)))
+    derived = _derived_product(dear_lines).withColumn("_source", F.lit(1))
     candidates = catalogue.unionByName(derived)
     return first_by_order(candidates, ["product_id"], ["_source", "page", "pos", "line_pos"],
                           PRODUCT_COLUMNS[1:])

@@ -140,3 +140,8 @@ FROM et WHERE category IS NOT NULL GROUP BY category""")
 
 CART_DETAILS_SQL = with_tables(
     "SELECT cart_id, user_id, product_id, quantity, price, total_cart_value FROM tx")
+
+SALES_LINES_SQL = with_tables("""
+SELECT et.cart_id, et.user_id, ut.first_name, ut.last_name, ut.city, et.product_id, et.product_name, et.category, et.brand,
+       et.quantity, et.price, et.total_cart_value
+FROM et LEFT JOIN ut ON et.user_id = ut.user_id""")

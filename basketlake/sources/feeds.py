@@ -10,6 +10,7 @@ filters down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlake.operators.landing import current_rows
 from basketlake.schemas import CART_LINE_FIELDS, FEED_DDL, FEED_TABLES
@@ -44,13 +45,14 @@ def read_feed(spark: SparkSession, location: str, feed: str, line_fields=None) -
 
 
 def counted_feed(spark: SparkSession, location: str, feed: str, line_fields=None,
-                 first_by: str | None = None) -> DataFrame:
+                 first_by: str | None = None, until=None) -> DataFrame:
     """The rows of a feed that count: each page's latest landing, exact copies once.
 
     With ``first_by`` (e.g. ``"id"``), only each value's first counted row in
-    document order is kept.
+    document order is kept. With ``until`` (a timestamp), later landings don't count.
     """
-    return current_rows(read_feed(spark, location, feed, line_fields), first_by)
+    rows = read_feed(spark, location, feed, line_fields)
+    return current_rows(rows if until is None else rows.filter(F.col("fetched_at") <= F.lit(until)), first_by)
 
 
 def fetch_log(spark: SparkSession, location: str) -> DataFrame:

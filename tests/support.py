@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import Row
 
-LANDED_TABLES = ["feed_users", "feed_products", "feed_carts", "fetch_log"]
+LANDED_TABLES = ["feed_users", "feed_products", "feed_carts", "fetch_log", "catalogue_landings"]
 
 
 def normalize(value):
