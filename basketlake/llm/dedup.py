@@ -11,30 +11,25 @@ from pyspark.sql import functions as F
 
 from basketlake.llm.words import flat_lists, slices_of, word_hashes
 from basketlake.operators.graph import connected_components
-from basketlake.session import materialize
+from basketlake.session import materialize, remove_scratch, scratch_location
 
 SHINGLE = 5
 # Samples are compared in bands: two texts meet if all samples of a band agree. Short bands find the
 # pairs; long ones gather closer texts again within a large group, under a leader of their own.
-SHORT_BANDS = 10
 BANDS = [range(i, i + 3) for i in range(0, 30, 3)] + [range(i, i + 6) for i in range(0, 30, 6)]
 SAMPLES = 30
-# One byte of each sample is kept after the bands, eight to a number, to pass over pairs that are far from alike.
-SKETCH = -(-SAMPLES // 8)
-# So many texts of a band value lead in the first round after the single leader, and so many times more in each other.
-GROWTH = 16
+# Texts in groups that one leader doesn't settle draw more samples. They are grouped by so many of them at first and
+# as many more in each step, in several orders, until a group has few texts.
+MORE_SAMPLES, ORDERS, STEP, STEPS, FEW = 192, 24, 6, 5, 16
+# One byte of each sample is kept, eight to a number, to pass over pairs that are far from alike.
+SKETCH = MORE_SAMPLES // 8
 # Documents that hold a shingle are counted in this many cells; the table has this size for any corpus.
 CELLS = 1 << 16
-SLICE = 40_000
+SLICE, BATCH_BYTES = 40_000, 8 << 20
 # Lists of documents up to this many rows of 16 bytes are sent to every task, longer ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
-_draws = np.random.default_rng(20)
-_RATES = _draws.gamma(2.0, 1.0, (SAMPLES, 4096)).astype(np.float32)
-_OFFSETS = _draws.random((SAMPLES, 4096), np.float32)
-_LOGS = np.log1p(-_draws.random((SAMPLES, 4096), np.float32))
-_KEYS = _draws.integers(1, 1 << 32, (SAMPLES, 2), np.uint32) | np.uint32(1)
-_PLACES = _draws.integers(1, 1 << 63, SHINGLE, np.uint64) | np.uint64(1)
+_PLACES = np.random.default_rng(20).integers(1, 1 << 63, SHINGLE, np.uint64) | np.uint64(1)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -103,48 +98,87 @@ def weighted(value: np.ndarray, times: np.ndarray, rarity: np.ndarray) -> np.nda
     return times.astype(np.float32) * rarity[(value & np.uint64(CELLS - 1)).astype(np.int64)]
 
 
-def band_hashes(column: pa.Array, rarity: np.ndarray) -> pa.Array:
-    """Per document one hash for each band of samples, then the sketch of all samples (no words: an empty list).
+class Sampler:
+    """Improved consistent weighted sampling.
 
-    Improved consistent weighted sampling: for each sample number a shingle of weight w draws a rate r
-    and a scale c, both gamma distributed, and an offset b. It takes the step t = floor(ln w / r + b) and
-    the score ln c - r (t - b) - r. The shingle of least score and its step are the sample; two documents
-    draw the same with a probability equal to their weighted Jaccard similarity.
+    For each sample number a shingle of weight w draws a rate r and a scale c, both gamma distributed, and an
+    offset b. It takes the step t = floor(ln w / r + b) and the score ln c - r (t - b) - r. The shingle of
+    least score and its step are the sample; two documents draw the same with a probability equal to their
+    weighted Jaccard similarity.
     """
-    words, starts = flat_lists(column)
-    result = np.zeros((len(column), len(BANDS) + SKETCH), np.uint64)
-    for begin, end in slices_of(starts, SLICE):
-        owner, value, times = shingles(words[starts[begin]:starts[end]], starts[begin:end + 1] - starts[begin])
-        if not len(owner):
-            continue
-        heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-        rows, lengths = owner[heads], np.diff(np.append(heads, len(owner)))
-        log_weight = np.log(weighted(value, times, rarity))
-        samples = np.empty((SAMPLES, len(heads)), np.uint64)
+
+    def __init__(self, count: int, seed: int, rarity: np.ndarray):
+        draws = np.random.default_rng(seed)
+        self.count, self.rarity = count, rarity
+        self.rates = draws.gamma(2.0, 1.0, (count, 4096)).astype(np.float32)
+        self.offsets = draws.random((count, 4096), np.float32)
+        self.logs = np.log1p(-draws.random((count, 4096), np.float32))
+        self.keys = draws.integers(1, 1 << 32, (count, 2), np.uint32) | np.uint32(1)
+
+    def draw(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that have words, and their samples (sample number by row)."""
+        owner, value, times = shingles(words, starts)
+        heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, np.int64)
+        samples = np.empty((self.count, len(heads)), np.uint64)
+        if not len(heads):
+            return owner, samples
+        lengths = np.diff(np.append(heads, len(owner)))
+        log_weight = np.log(weighted(value, times, self.rarity))
         low, high = value.astype(np.uint32), (value >> np.uint64(8)).astype(np.uint32)
-        for k in range(SAMPLES):
-            drawn = low * _KEYS[k, 0] + high * _KEYS[k, 1]
+        for k in range(self.count):
+            drawn = low * self.keys[k, 0] + high * self.keys[k, 1]
             drawn = (drawn ^ (drawn >> np.uint32(15))) * np.uint32(0x846CA68B)
             drawn ^= drawn >> np.uint32(16)
             pick = (drawn & np.uint32(4095)).astype(np.intp)
-            rate, offset = _RATES[k][pick], _OFFSETS[k][pick]
+            rate, offset = self.rates[k][pick], self.offsets[k][pick]
             even = drawn.view(np.int32).astype(np.float32) * np.float32(2 ** -32) + np.float32(0.5 + 1e-7)
             step = np.floor(log_weight / rate + offset)
-            score = np.log(np.float32(1e-6) - np.log(even) - _LOGS[k][pick]) - rate * (step - offset + 1)
+            score = np.log(np.float32(1e-6) - np.log(even) - self.logs[k][pick]) - rate * (step - offset + 1)
             least = np.flatnonzero(score == np.repeat(np.minimum.reduceat(score, heads), lengths))
             of = np.searchsorted(heads, least, side="right") - 1
             least = least[np.append(True, of[1:] != of[:-1])]
             samples[k] = mix(value[least] * np.uint64(2 * k + 3) + step[least].astype(np.int64).view(np.uint64))
-        for band, members in enumerate(BANDS):
-            joined = np.full(len(heads), band + 1, np.uint64)
-            for k in members:
-                joined = mix(joined + samples[k]) * np.uint64(0x9E3779B97F4A7C15)
-            result[begin + rows, band] = joined
-        for k in range(SAMPLES):
-            result[begin + rows, len(BANDS) + k // 8] |= (samples[k] >> np.uint64(56)) << np.uint64(8 * (k % 8))
-    filled = np.diff(starts) > 0
-    offsets = np.append(0, np.cumsum(filled * result.shape[1])).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(result[filled].ravel().view(np.int64)))
+        return owner[heads], samples
+
+    def table(self, column: pa.Array, width: int, fill) -> pa.Array:
+        """A list of ``width`` numbers per text that ``fill`` makes from its samples (no words: an empty list)."""
+        words, starts = flat_lists(column)
+        result = np.zeros((len(column), width), np.uint64)
+        for begin, end in slices_of(starts, SLICE):
+            rows, samples = self.draw(words[starts[begin]:starts[end]], starts[begin:end + 1] - starts[begin])
+            if len(rows):
+                result[begin + rows] = fill(samples)
+        filled = np.diff(starts) > 0
+        offsets = np.append(0, np.cumsum(filled * width)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(result[filled].ravel().view(np.int64)))
+
+
+def joined(samples: np.ndarray, seed: int) -> np.ndarray:
+    """One hash for several samples of each row."""
+    result = np.full(samples.shape[1], seed + 1, np.uint64)
+    for sample in samples:
+        result = mix(result + sample) * np.uint64(0x9E3779B97F4A7C15)
+    return result
+
+
+def band_hashes(column: pa.Array, rarity: np.ndarray) -> pa.Array:
+    """Per text one hash for each band of samples."""
+    return Sampler(SAMPLES, 20, rarity).table(column, len(BANDS), lambda samples: np.stack(
+        [joined(samples[band], number) for number, band in enumerate(BANDS)], axis=1))
+
+
+def finer_hashes(column: pa.Array, rarity: np.ndarray) -> pa.Array:
+    """Per text one hash for each order and number of steps, then the sketch of all further samples."""
+    orders = [np.random.default_rng(k).permutation(MORE_SAMPLES)[:STEP * STEPS] for k in range(ORDERS)]
+
+    def fill(samples: np.ndarray) -> np.ndarray:
+        hashes = [joined(samples[order[:STEP * steps]], number * STEPS + steps)
+                  for number, order in enumerate(orders) for steps in range(1, STEPS + 1)]
+        bytes_of = samples >> np.uint64(56)
+        return np.stack(hashes + [np.bitwise_or.reduce([bytes_of[8 * k + i] << np.uint64(8 * i) for i in range(8)])
+                                  for k in range(SKETCH)], axis=1)
+
+    return Sampler(MORE_SAMPLES, 21, rarity).table(column, ORDERS * STEPS + SKETCH, fill)
 
 
 def similarity(left: pa.Array, right: pa.Array, rarity: np.ndarray) -> pa.Array:
@@ -166,19 +200,19 @@ def similarity(left: pa.Array, right: pa.Array, rarity: np.ndarray) -> pa.Array:
 
 
 def most_differing(threshold: float) -> int:
-    """In how many samples two texts of this similarity differ at most, but for one pair in 10,000."""
+    """In how many samples two texts of this similarity differ at most, but for one pair in 1,000."""
     beyond, most = 1.0, -1
-    while beyond > 1e-4 and most < SAMPLES:
+    while beyond > 1e-3 and most < MORE_SAMPLES:
         most += 1
-        beyond -= math.comb(SAMPLES, most) * (1 - threshold) ** most * threshold ** (SAMPLES - most)
+        beyond -= math.comb(MORE_SAMPLES, most) * (1 - threshold) ** most * threshold ** (MORE_SAMPLES - most)
     return most
 
 
-def differing_samples(left: str, right: str) -> Column:
+def differing_samples(left: Column, right: Column) -> Column:
     """The number of samples in which two sketches differ: bytes that are not zero after an exclusive or."""
     total = F.lit(0)
     for place in range(SKETCH):
-        bits = F.col(left)[place].bitwiseXOR(F.col(right)[place])
+        bits = left[place].bitwiseXOR(right[place])
         for shift in (4, 2, 1):
             bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
         total += F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
@@ -187,65 +221,100 @@ def differing_samples(left: str, right: str) -> Column:
 
 def alike_pairs(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose texts reach the similarity."""
+    spark = pairs.sparkSession
     wanted = materialize(pairs.select(F.col("a").alias("text_id")).unionByName(pairs.select(F.col("b").alias("text_id")))
                          .distinct(), "dedup-candidates")
     small = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    compared = materialize(texts.join(small, "text_id", "left_semi").dropDuplicates(["text_id"]), "dedup-texts")
+    path = scratch_location(spark, "dedup-texts")
+    texts.join(small, "text_id", "left_semi").dropDuplicates(["text_id"]).write.parquet(path)
+    compared = spark.read.parquet(path)
     score = F.arrow_udf(lambda left, right: similarity(left, right, rarity), "double")
     left = compared.select(F.col("text_id").alias("a"), F.col("text").alias("_left"))
     right = compared.select(F.col("text_id").alias("b"), F.col("text").alias("_right"))
-    return materialize(pairs.join(left, "a").join(right, "b")
-                       .select("a", "b", score(word_hashes(F.col("_left")), word_hashes(F.col("_right"))).alias("similarity"))
-                       .filter(F.col("similarity") >= threshold).select("a", "b"), "dedup-links")
+    links = materialize(pairs.join(left, "a").join(right, "b")
+                        .select("a", "b", score(word_hashes(F.col("_left")), word_hashes(F.col("_right"))).alias("similarity"))
+                        .filter(F.col("similarity") >= threshold).select("a", "b"), "dedup-links")
+    remove_scratch(spark, path)
+    return links
+
+
+def ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("text_id", "leader").alias("a"), F.greatest("text_id", "leader").alias("b")).distinct()
+
+
+def classes_of(links: DataFrame) -> DataFrame:
+    return connected_components(links, "a", "b").select(F.col("node").alias("text_id"), "label")
+
+
+def several_classes(members: DataFrame, value: str) -> DataFrame:
+    """Values whose members are not all in one class, with their number and a leader that differs by value."""
+    return (members.groupBy(value).agg(F.count("*").alias("held"), F.min("label").alias("_low"), F.max("label").alias("_high"),
+                                       F.min_by(F.struct("text_id", "label"), F.xxhash64("text_id", value)).alias("first"))
+            .filter("_low != _high").select(value, "held", "first"))
+
+
+def finer_pairs(hard: DataFrame, threshold: float) -> DataFrame:
+    """Candidate pairs of different classes among texts with ``finer`` hashes, about in proportion to their number.
+
+    In each of several orders, texts that agree in the first samples form a group. A small group gives all its
+    pairs; of a large one each text meets only the leader, and further samples split it in the next step. Pairs
+    whose sketches show that they are not alike are left out at once.
+    """
+    most = most_differing(threshold)
+    sketch = F.slice("finer", ORDERS * STEPS + 1, SKETCH)
+    sketches = hard.select("text_id", sketch.alias("sketch"))
+    orders = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda k: F.slice("finer", k * STEPS + 1, STEPS))
+    rows = materialize(hard.select("text_id", "label", F.explode(orders).alias("hashes")), "dedup-orders")
+    found = []
+    for step in range(STEPS):
+        rows = rows.withColumn("value", F.col("hashes")[step])
+        grouped = materialize(rows.join(several_classes(rows, "value"), "value"), "dedup-groups")
+        led = (grouped.filter((F.col("held") > FEW) & (F.col("label") != F.col("first.label")))
+               .select("text_id", F.col("first.text_id").alias("leader")).distinct()
+               .join(sketches, "text_id")
+               .join(sketches.select(F.col("text_id").alias("leader"), F.col("sketch").alias("_sketch")), "leader")
+               .filter(differing_samples(F.col("sketch"), F.col("_sketch")) <= most).select("text_id", "leader"))
+        others = lambda x: F.transform(F.filter("group", lambda y: (y["text_id"] > x["text_id"]) & (y["label"] != x["label"]) & (
+            differing_samples(x["sketch"], y["sketch"]) <= most)), lambda y: F.struct(x["text_id"].alias("text_id"), y["text_id"].alias("leader")))
+        few = (grouped.filter(F.col("held") <= FEW).join(sketches, "text_id")
+               .groupBy("value").agg(F.collect_list(F.struct("text_id", "label", "sketch")).alias("group"))
+               .select(F.explode(F.flatten(F.transform("group", others))).alias("pair")).select("pair.*"))
+        found.append(materialize(ordered(led.unionByName(few)), "dedup-pairs"))
+        rows = grouped.filter(F.col("held") > FEW).select("text_id", "label", "hashes")
+        if rows.isEmpty():
+            break
+    pairs = found[0]
+    for more in found[1:]:
+        pairs = pairs.unionByName(more)
+    return pairs.distinct()
 
 
 def linked_texts(signed: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
-    """The classes of texts connected by pairs that share a band and reach the similarity: ``text_id``, ``label``.
+    """The classes of texts connected by pairs that share samples and reach the similarity: ``text_id``, ``label``.
 
     ``signed`` has one row per different text: ``text_id`` and ``bands``; ``texts`` the texts by the
     same id. First each band value's texts are compared with one leader, chosen by another hash for every
-    value. That joins most groups. Where a band value still holds several classes, texts outside the
-    leader's class lead in turn, more of them in each round, and are compared with every text of another
-    class, until all have led. So no pair is left out that could join two classes, and texts that are in
-    one class already are not compared with each other.
+    value. That joins most groups. Texts of values that still hold several classes, such as many texts from one
+    template, draw more samples, which split them into small groups. No pair is compared twice.
     """
-    def ordered(found: DataFrame) -> DataFrame:
-        return found.select(F.least("text_id", "leader").alias("a"), F.greatest("text_id", "leader").alias("b")).distinct()
-
-    members = (signed.select("text_id", F.posexplode(F.slice("bands", 1, len(BANDS))).alias("place", "band"))
-               .withColumn("turn", F.xxhash64("text_id", "band")))
+    members = signed.select("text_id", F.explode("bands").alias("band")).withColumn("turn", F.xxhash64("text_id", "band"))
     leaders = (members.groupBy("band").agg(F.min_by("text_id", "turn").alias("leader"), F.count("*").alias("held"))
                .filter("held > 1"))
-    members = materialize(members.join(leaders, "band"), "dedup-members")
+    members = materialize(members.join(leaders, "band").select("band", "text_id", "leader"), "dedup-members")
     pairs = materialize(ordered(members.filter("text_id != leader")), "dedup-pairs")
     links = alike_pairs(pairs, texts, rarity, threshold)
-    # Texts that share a long band share the short ones in it.
-    members = members.filter(F.col("place") < SHORT_BANDS).drop("place")
-    led, leading = 0, GROWTH
-    sketches = signed.select("text_id", F.slice("bands", len(BANDS) + 1, SKETCH).alias("sketch"))
-    while True:
-        labels = connected_components(links, "a", "b").select(F.col("node").alias("text_id"), "label")
-        classed = (members.filter(F.col("held") > led).join(labels, "text_id", "left")
-                   .withColumn("label", F.coalesce("label", "text_id")))
-        mixed = (classed.groupBy("band").agg(F.max(F.when(F.col("text_id") == F.col("leader"), F.col("label"))).alias("main"),
-                                             F.min("label").alias("_low"), F.max("label").alias("_high"))
-                 .filter("_low != _high").select("band", "main"))
-        classed = materialize(classed.join(mixed, "band").join(sketches, "text_id"), "dedup-mixed")
-        if classed.isEmpty():
-            return labels
-        turn = (F.col("turn") / 2.0 ** 64 + 0.5) * F.col("held")
-        chosen = (classed.filter((F.col("label") != F.col("main")) & (turn >= led) & (turn < leading))
-                  .select("band", F.col("text_id").alias("_leader"), F.col("turn").alias("_turn"),
-                          F.col("label").alias("_label"), F.col("sketch").alias("_sketch")))
-        small = F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS // 5 else chosen
-        pairs = materialize(ordered(
-            classed.join(small, "band").filter("label != _label and text_id != leader and (label = main or turn > _turn)")
-            .filter(differing_samples("sketch", "_sketch") <= most_differing(threshold))
-            .select("text_id", F.col("_leader").alias("leader"))), "dedup-pairs")
-        if not pairs.isEmpty():
-            links = links.unionByName(alike_pairs(pairs, texts, rarity, threshold))
-        members = classed.drop("main", "label", "sketch")
-        led, leading = leading, leading * GROWTH
+    labels = classes_of(links)
+    classed = materialize(members.select("band", "text_id").join(labels, "text_id", "left")
+                          .withColumn("label", F.coalesce("label", "text_id")), "dedup-classed")
+    hard = materialize(classed.join(several_classes(classed, "band"), "band", "left_semi").select("text_id", "label").distinct(), "dedup-hard")
+    if hard.isEmpty():
+        return labels
+    finer = F.arrow_udf(lambda words: finer_hashes(words, rarity), "array<long>")
+    small = F.broadcast(hard) if hard.count() <= BROADCAST_ROWS else hard
+    drawn = materialize(texts.join(small, "text_id").dropDuplicates(["text_id"])
+                        .select("text_id", "label", finer(word_hashes(F.col("text"))).alias("finer")), "dedup-finer")
+    more = materialize(finer_pairs(drawn, threshold).join(pairs, ["a", "b"], "left_anti"), "dedup-pairs")
+    return classes_of(links.unionByName(alike_pairs(more, texts, rarity, threshold)))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -257,6 +326,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     (null, empty or blank text) are copies of nothing: each keeps its own doc_id as class and has no
     ``text_id``. Repeated rows come back as often as they are there.
     """
+    # Batches of few megabytes keep Python tasks small when texts are long.
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     text_id = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.xxhash64("text"))
     rarity = shingle_weights(docs)
     bands = F.arrow_udf(lambda words: band_hashes(words, rarity), "array<long>")
@@ -282,16 +353,16 @@ def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Of rows that are equal in doc_id and text, one stays. Documents without a word all stay.
     """
-    names = docs.columns
     classes = near_duplicate_classes(docs.select("doc_id", "text"), threshold)
-    extra = materialize(classes.filter("text_id is not null and not doc_id <=> class_id").select("doc_id", "text_id")
-                        .distinct().withColumnsRenamed({"doc_id": "_id", "text_id": "_text"}), "dedup-dropped")
+    extra = materialize(classes.filter("text_id is not null and not doc_id <=> class_id")
+                        .select(F.struct("doc_id", "text_id").alias("_key")).distinct(), "dedup-dropped")
     twice = not (classes.filter("text_id is not null and doc_id <=> class_id").groupBy("class_id").count()
                  .filter("count > 1").isEmpty())
     small = F.broadcast(extra) if extra.count() <= BROADCAST_ROWS else extra
-    text_id = F.xxhash64("text")
-    kept = docs.join(small, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_id == F.col("_text")), "left_anti")
+    # Whole rows are kept in one column, so that no other column can clash with those made here.
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_id")).alias("_key"), "text", F.struct("*").alias("_row"))
+    kept = rows.join(small, rows["_key"].eqNullSafe(small["_key"]), "left_anti")
     if twice:
         blank = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-        kept = kept.filter(blank).unionByName(kept.filter(~blank).dropDuplicates(["doc_id", "text"]))
-    return kept.select(*names)
+        kept = kept.filter(blank).unionByName(kept.filter(~blank).dropDuplicates(["_key"]))
+    return kept.select("_row.*")

@@ -4,12 +4,16 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from basketlake.llm.dedup import SAMPLES, band_hashes, keep_one_of_each, near_duplicate_classes, similarity
+from basketlake.llm import dedup
+from basketlake.llm.dedup import (SAMPLES, alike_pairs, band_hashes, keep_one_of_each, near_duplicate_classes, shingle_weights,
+                                  similarity)
 from basketlake.llm.fingerprints import count_differences, fingerprint, paragraph_digests, with_next_text
 from basketlake.llm.privacy import replace_private
 from basketlake.llm.quality import keep_good_documents, repetition
+from basketlake.llm.words import word_hashes
 
 
 def repeats_by_brute_force(words, shortest):
@@ -80,25 +84,47 @@ def test_near_duplicates_share_a_class_and_one_stays(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
-def test_close_texts_of_one_template_share_a_class(spark):
-    rng = random.Random(7)
+@pytest.mark.parametrize("edits", [4, 8])
+def test_links_within_a_template_group_match_brute_force(spark, monkeypatch, edits):
+    # Texts of one template are 0.5 to 0.65 alike; each has one close copy. Few pairs should be compared to find them.
+    rng = random.Random(edits)
     template, rows = text_of(rng, 240).split(), []
-    for i in range(0, 120, 2):
+    for i in range(0, 300, 2):
         words = list(template)
-        for place in rng.sample(range(5, 230), 4):
+        for place in rng.sample(range(5, 230), edits):
             words[place] = text_of(rng, 1)
-        rows += [(i, " ".join(words)), (i + 1, " ".join([*words[:-3], "changed", *words[-2:]]))]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+        copy = list(words)
+        for place in rng.sample(range(5, 230), rng.randint(1, 4)):
+            copy[place] = text_of(rng, 1)
+        rows += [(i, " ".join(words)), (i + 1, " ".join(copy))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    compared = []
+
+    def counting(pairs, *args):
+        compared.append(pairs.count())
+        return alike_pairs(pairs, *args)
+
+    monkeypatch.setattr(dedup, "alike_pairs", counting)
     classes = {row.doc_id: row.class_id for row in near_duplicate_classes(docs).collect()}
-    hashes = [{hash(tuple(text.split()[k:k + 5])) for k in range(236)} for _, text in rows]
-    expected = list(range(120))
-    for i in range(120):
-        for j in range(i):
-            if len(hashes[i] & hashes[j]) >= 0.8 * len(hashes[i] | hashes[j]):
-                expected = [expected[j] if x == expected[i] else x for x in expected]
-    assert len(set(expected)) > 40
-    assert sum(classes[i] == classes[i + 1] for i in range(0, 120, 2)) == 60
-    assert len(set(classes.values())) >= len(set(expected))
+    hashes = dict(docs.select("doc_id", word_hashes(F.col("text"))).collect())
+    pairs = [(i, j) for i in range(300) for j in range(i)]
+    sides = [pa.array([hashes[pair[side]] for pair in pairs], pa.list_(pa.int64())) for side in (0, 1)]
+    alike = np.array(similarity(*sides, shingle_weights(docs))) >= 0.8
+    links = [pair for pair, linked in zip(pairs, alike, strict=True) if linked]
+    assert len(links) > 100
+    assert sum(classes[i] == classes[j] for i, j in links) >= 0.95 * len(links)
+    least = list(range(300))
+    for i, j in links:
+        low, high = sorted((least[i], least[j]))
+        least = [low if x == high else x for x in least]
+    assert all(least[i] == least[classes[i]] for i in range(300))  # no class joins texts without links
+    assert sum(compared) < 30 * 300
+
+
+def test_columns_with_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c", 5, 6, 7, 8), (2, "a b c", 5, 6, 7, 8)],
+                                 "doc_id long, text string, _id int, _text int, _key int, _row int")
+    assert [tuple(row) for row in keep_one_of_each(docs).collect()] == [(1, "a b c", 5, 6, 7, 8)]
 
 
 def test_surrogates_are_consistent_distinct_and_keep_the_format(spark):
