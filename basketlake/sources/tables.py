@@ -77,6 +77,22 @@ class TableStore:
         self._staged[table] = folder
         return self.spark.read.parquet(f"{self.target}/{folder}")
 
+    def stage_parts(self, df: DataFrame, table: str, by: str) -> list[str]:
+        """Write parts of a table, one for each value of a column, for the next version; returns their names.
+
+        Each part is replaced alone, so parts that are not written again keep their contents.
+        """
+        folder = f"{self._run}/{table}"
+        df.write.mode("errorifexists").partitionBy(by).parquet(f"{self.target}/{folder}")
+        found = [entry.getPath().getName() for entry in self._files().listStatus(self._path(folder)) if entry.isDirectory()]
+        self._staged |= {f"{table}/{part}": f"{folder}/{part}" for part in found}
+        return [f"{table}/{part}" for part in found]
+
+    def scan_parts(self, table: str, schema: str) -> DataFrame:
+        """Read all parts of a table as they stand, without the column that divides them; empty when there are none."""
+        paths = [f"{self.target}/{folder}" for name, folder in self.tables().items() if name.startswith(f"{table}/")]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def publish(self, tables: Iterable[str]) -> int:
         """Make the named staged tables current in one step; tables not named keep their contents."""
         return self._add({table: self._staged[table] for table in tables})

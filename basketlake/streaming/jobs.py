@@ -1,15 +1,17 @@
 """Streaming versions of the shop tables and reports, and live fetch-failure counts.
 
 Feeds stream in as landed rows in any order and batching. The landing
-stores keep each feed's counted rows current; the tables and reports are
-then the batch builders applied to the stores, so a streamed result always
-equals the batch result over the same rows. Fetch failures are counted in
+stores keep each feed's counted rows current. After every batch the reports
+are built anew from the stores and published in one step, so readers always
+find a result that equals the batch result over what has arrived so far. Fetch failures are counted in
 ten-minute event-time windows by a Structured Streaming aggregation that
 keeps every window open, so late rows are always counted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,28 +20,38 @@ from basketlake.plans import reports
 from basketlake.plans import tables as T
 from basketlake.schemas import FEED_DDL, FEED_TABLES
 from basketlake.session import scratch_location
+from basketlake.sources.tables import TableStore
 from basketlake.streaming.landing import LandingStore, stream_into_store, stream_source_path
 
 OK_STATUS = 200
 
 
-def run_feeds(spark: SparkSession, location: str, feeds, work_root: str,
-              max_files_per_trigger: int | None = None) -> dict[str, LandingStore]:
+def run_feeds(spark: SparkSession, location: str, feeds, work_root: str, max_files_per_trigger: int | None = None,
+              result: str | None = None, build: Callable[..., DataFrame] | None = None) -> dict[str, LandingStore]:
     """Stream the named feeds of ``location`` into landing stores under ``work_root``.
 
     Each feed has its own store and checkpoint; rerunning with the same
-    ``work_root`` resumes from the checkpoints.
+    ``work_root`` resumes from the checkpoints. After each batch, ``build`` makes the table ``result`` from the
+    stored rows of the feeds; ``live_result`` reads it at any time.
     """
-    stores = {}
-    for feed in feeds:
-        store = LandingStore(spark, f"{work_root}/store/{feed}", feed)
-        query = stream_into_store(spark, stream_source_path(location, FEED_TABLES[feed]), store,
-                                  f"{work_root}/checkpoint/{feed}", max_files_per_trigger)
-        query.awaitTermination()
-        stores[feed] = store
+    stores = {feed: LandingStore(spark, f"{work_root}/store/{feed}", feed) for feed in feeds}
+
+    def publish() -> None:
+        results = TableStore(spark, f"{work_root}/results")
+        results.stage(build(*[store.stored_rows() for store in stores.values()]), result)
+        results.publish([result])
+
+    for feed, store in stores.items():
+        stream_into_store(spark, stream_source_path(location, FEED_TABLES[feed]), store, f"{work_root}/checkpoint/{feed}",
+                          max_files_per_trigger, after=publish if build else None).awaitTermination()
     return stores
 
 
+def live_result(spark: SparkSession, work_root: str, result: str) -> DataFrame:
+    """A streamed report as it stands after the last batch."""
+    return TableStore(spark, f"{work_root}/results").scan(result)
+
+
 def streaming_carts_table(spark: SparkSession, location: str, work_root: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The cart line table maintained from streamed landings, with each line's page and pos."""
@@ -48,26 +60,26 @@ def streaming_carts_table(spark: SparkSession, location: str, work_root: str,
     return lines.select(*T.CART_COLUMNS, "page", "pos")
 
 
+def category_sales(products: DataFrame, carts: DataFrame) -> DataFrame:
+    return T.category_sales_summary(T.carts_table(carts), T.products_table(products, carts))
+
+
+def purchaser_spend(users: DataFrame, carts: DataFrame) -> DataFrame:
+    return reports.purchaser_spend(T.users_table(users, carts), T.carts_table(carts))
+
+
 def streaming_category_sales(spark: SparkSession, location: str, work_root: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-category summary kept current from streamed cart and product landings.
-
-    The summary is recomputed from the stores' exact sums and counts, never
-    merged from rounded partial results.
-    """
-    stores = run_feeds(spark, location, ["products", "carts"], work_root, max_files_per_trigger)
-    carts = stores["carts"].stored_rows()
-    products = T.products_table(stores["products"].stored_rows(), carts)
-    return T.category_sales_summary(T.carts_table(carts), products)
+    """Per-category summary kept current from streamed cart and product landings."""
+    run_feeds(spark, location, ["products", "carts"], work_root, max_files_per_trigger, "category_sales", category_sales)
+    return live_result(spark, work_root, "category_sales")
 
 
 def streaming_purchaser_spend(spark: SparkSession, location: str, work_root: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-buyer carts, units and true spend kept current from streamed user and cart landings."""
-    stores = run_feeds(spark, location, ["users", "carts"], work_root, max_files_per_trigger)
-    carts = stores["carts"].stored_rows()
-    users = T.users_table(stores["users"].stored_rows(), carts)
-    return reports.purchaser_spend(users, T.carts_table(carts))
+    run_feeds(spark, location, ["users", "carts"], work_root, max_files_per_trigger, "purchaser_spend", purchaser_spend)
+    return live_result(spark, work_root, "purchaser_spend")
 
 
 def fetch_failure_counts(log: DataFrame) -> DataFrame:

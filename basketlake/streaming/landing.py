@@ -11,21 +11,25 @@ landing is current for each page. Each micro-batch is merged by page:
 
 The merge is idempotent, so Structured Streaming's checkpoint (which may
 replay the last batch after a restart) neither loses nor doubles rows.
-Rows are kept in Parquet partitioned by a page bucket; a batch rewrites only
-the buckets holding pages it changes, with dynamic partition overwrite.
+Rows are kept in parts of neighbouring pages. A batch writes anew only the
+parts whose pages it changes, and all of them become current in one step, so
+a stop at any point leaves the store as it was before the batch.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.operators.landing import current_rows
 from basketlake.schemas import FEED_DDL, FEED_TABLES, columns_of
 from basketlake.session import materialize
+from basketlake.sources.tables import TableStore
 
-DEFAULT_BUCKETS = 64
+PAGES_PER_PART = 256
+PAGES_DDL = "page bigint, fetched_at timestamp, fetch_id bigint"
 
 
 def stream_source_path(location: str, table: str) -> str:
@@ -34,33 +38,25 @@ def stream_source_path(location: str, table: str) -> str:
 
 
 class LandingStore:
-    """Counted rows of one feed, stored by page bucket under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, feed: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark, self.root, self.feed, self.buckets = spark, root.rstrip("/"), feed, buckets
-        self.rows_path = f"{self.root}/rows"
-        self.pages_path = f"{self.root}/pages"
-        self.table = FEED_TABLES[feed]
+    """Counted rows of one feed, stored in parts of neighbouring pages under ``root``."""
 
-    def _bucket(self):
-        return F.pmod(F.col("page"), F.lit(self.buckets)).cast("int")
+    def __init__(self, spark: SparkSession, root: str, feed: str, pages_per_part: int = PAGES_PER_PART):
+        self.spark, self.root, self.feed, self.pages_per_part = spark, root.rstrip("/"), feed, pages_per_part
+        self.rows_ddl = FEED_DDL[FEED_TABLES[feed]]
 
-    def _read(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema + ", bucket int").parquet(path)
-        except AnalysisException:  # nothing stored yet
-            return self.spark.createDataFrame([], schema + ", bucket int")
+    def _part(self):
+        return F.floor(F.col("page") / self.pages_per_part)
 
     def stored_rows(self) -> DataFrame:
-        """The counted rows as they stand (without the bucket column)."""
-        return self._read(self.rows_path, FEED_DDL[self.table]).drop("bucket")
+        """The counted rows as they stand."""
+        return TableStore(self.spark, self.root).scan_parts("rows", self.rows_ddl)
 
     def stored_pages(self) -> DataFrame:
-        return self._read(self.pages_path, "page bigint, fetched_at timestamp, fetch_id bigint")
+        return TableStore(self.spark, self.root).scan_parts("pages", PAGES_DDL)
 
     def merge(self, batch: DataFrame) -> None:
         """Merge one batch of landed rows (any landings, any order) into the store."""
-        batch = batch.select(*columns_of(FEED_DDL[self.table])).persist()
+        batch = batch.select(*columns_of(self.rows_ddl)).persist()
         try:
             self._merge(batch)
         finally:
@@ -72,43 +68,46 @@ class LandingStore:
         stored_pages = self.stored_pages().select("page", F.struct("fetched_at", "fetch_id").alias("s"))
         compared = batch_pages.join(stored_pages, "page", "left")
         changed = compared.filter(F.col("s").isNull() | (F.col("b") >= F.col("s")))
-        changed = materialize(changed.select("page", "b", (F.col("s").isNotNull() & (F.col("b") == F.col("s")))
-                                             .alias("same")).withColumn("bucket", self._bucket()),
+        changed = materialize(changed.select("page", "b", (F.col("s").isNotNull() & (F.col("b") == F.col("s"))).alias("same")),
                               f"landing-{self.feed}-changed")
-        buckets = [r[0] for r in changed.select("bucket").distinct().collect()]
-        if not buckets:
+        if changed.isEmpty():
             return
+        parts = changed.select(self._part().alias("part")).distinct()
+
+        def beside(stored: DataFrame) -> DataFrame:
+            """What is stored in the parts that are written anew."""
+            return stored.withColumn("part", self._part()).join(parts, "part", "left_semi").select(*stored.columns)
+
         replaced = changed.filter(~F.col("same")).select("page")
-        old_rows = self._read(self.rows_path, FEED_DDL[self.table]).filter(F.col("bucket").isin(buckets))
-        kept_rows = old_rows.join(replaced, "page", "left_anti").drop("bucket")
-        new_rows = batch_rows.join(changed.select("page"), "page", "left_semi")
-        rows = (kept_rows.unionByName(new_rows).dropDuplicates(["page", "pos"])
-                .withColumn("bucket", self._bucket()))
-        old_pages = self.stored_pages().filter(F.col("bucket").isin(buckets)).drop("bucket")
-        kept_pages = old_pages.join(changed.select("page"), "page", "left_anti")
-        pages = kept_pages.unionByName(changed.select("page", "b.fetched_at", "b.fetch_id")) \
-            .withColumn("bucket", self._bucket())
-        rows = materialize(rows, f"landing-{self.feed}-rows")
-        pages = materialize(pages, f"landing-{self.feed}-pages")
-        self._overwrite(rows, self.rows_path)
-        self._overwrite(pages, self.pages_path)
-
-    def _overwrite(self, df: DataFrame, path: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+        rows = (beside(self.stored_rows()).join(replaced, "page", "left_anti")
+                .unionByName(batch_rows.join(changed.select("page"), "page", "left_semi")).dropDuplicates(["page", "pos"]))
+        pages = (beside(self.stored_pages()).join(changed.select("page"), "page", "left_anti")
+                 .unionByName(changed.select("page", "b.fetched_at", "b.fetch_id")))
+        store, part = TableStore(self.spark, self.root), self._part()
+        store.publish(store.stage_parts(rows.withColumn("part", part), "rows", "part")
+                      + store.stage_parts(pages.withColumn("part", part), "pages", "part"))
 
 
 def stream_into_store(spark: SparkSession, source: str, store: LandingStore, checkpoint: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      after: Callable[[], None] | None = None):
     """Start a stream of a landed feed table into ``store``; returns the StreamingQuery.
 
+    ``after`` is called once each batch is stored, and again when a batch is replayed.
+
     With ``available_now`` the query processes what is there and stops;
     otherwise it keeps running and merges new landings as they arrive.
     """
-    reader = spark.readStream.schema(FEED_DDL[store.table])
+    def take(batch: DataFrame, _number: int) -> None:
+        store.merge(batch)
+        if after:
+            after()
+
+    reader = spark.readStream.schema(store.rows_ddl)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.parquet(source).writeStream
-              .foreachBatch(lambda batch, _batch_id: store.merge(batch))
+              .foreachBatch(take)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -1,13 +1,16 @@
 """Streamed landings in any order and batching, with a restart, give the batch results."""
 
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketlake.plans import reports, tables
 from basketlake.schemas import FEED_DDL
+from basketlake.sources.tables import TableStore
 from basketlake.streaming import jobs
+from tests.fixtures import HAND_CARTS, HAND_PRODUCTS, HAND_USERS, cart, landed, line, write_landing
 from tests.support import rows_of_spark
 
 PARTS = 5
@@ -67,10 +70,38 @@ def test_earlier_landing_after_a_later_one_changes_nothing(spark, tmp_path):
     later = landed([cart(1, 7, "2.00", [line(5, "x", "2.00", 1, "c")])], page=0, fetch_id=9,
                    fetched_at=T0 + dt.timedelta(hours=3))
     earlier = landed([cart(1, 7, "1.00", []), cart(2, 7, "1.00", [])], page=0, fetch_id=1)
-    store = LandingStore(spark, str(tmp_path / "store"), "carts", buckets=4)
+    store = LandingStore(spark, str(tmp_path / "store"), "carts", pages_per_part=4)
     ddl = FEED_DDL["feed_carts"]
     store.merge(spark.createDataFrame(later, ddl))
     store.merge(spark.createDataFrame(earlier, ddl))
     store.merge(spark.createDataFrame(later + later, ddl))
     got = store.stored_rows().collect()
     assert [(r.page, r.pos, r.fetch_id) for r in got] == [(0, 0, 9)]
+
+
+def test_results_are_live_after_each_batch_and_survive_a_stop(spark, tmp_path, monkeypatch):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    write_landing(spark, landing, HAND_USERS, HAND_PRODUCTS, HAND_CARTS)
+    jobs.streaming_purchaser_spend(spark, landing, work)
+    spend = lambda: {r.user_id: r.spend for r in jobs.live_result(spark, work, "purchaser_spend").collect()}
+    first = spend()
+    assert first[1] == Decimal("420.01")
+    # Page 300 is far from page 0: its batch writes a part of its own and leaves the other as it is.
+    more = landed([cart(900, 1, "10.00", [line(10, "Desk", "10.00", 1, "office")])], page=300, fetch_id=5)
+    spark.createDataFrame(more, FEED_DDL["feed_carts"]).write.mode("append").parquet(f"{landing}/feed_carts.parquet")
+    store = TableStore(spark, f"{work}/store/carts")
+    before, publish = store.tables(), TableStore.publish
+
+    def stopping(self, tables):
+        if self.target.endswith("/results"):
+            raise RuntimeError("stopped between the two writes")
+        return publish(self, tables)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TableStore, "publish", stopping)
+        with pytest.raises(Exception, match="stopped between"):
+            jobs.streaming_purchaser_spend(spark, landing, work)
+    assert spend() == first
+    assert before.items() <= store.tables().items() and len(store.tables()) == 2 * len(before)
+    jobs.streaming_purchaser_spend(spark, landing, work)
+    assert spend() == first | {1: Decimal("430.01")}
