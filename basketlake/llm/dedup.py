@@ -210,13 +210,11 @@ def most_differing(threshold: float) -> int:
 
 def differing_samples(left: Column, right: Column) -> Column:
     """The number of samples in which two sketches differ: bytes that are not zero after an exclusive or."""
-    total = F.lit(0)
-    for place in range(SKETCH):
-        bits = left[place].bitwiseXOR(right[place])
-        for shift in (4, 2, 1):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        total += F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
-    return total
+    # Array functions keep the expression short: written out for each place it would fill the driver's plans.
+    bits = F.zip_with(left, right, lambda a, b: a.bitwiseXOR(b))
+    for shift in (4, 2, 1):
+        bits = F.transform(bits, lambda x: x.bitwiseOR(F.shiftrightunsigned(x, shift)))
+    return F.aggregate(bits, F.lit(0), lambda total, x: total + F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101))))
 
 
 def alike_pairs(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
