@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketlake.functions.text import WHITESPACE
 from basketlake.plans.analytics import basket_pairs, baskets
-from basketlake.plans.tables import ShopTables, cart_lines
+from basketlake.plans.tables import PRODUCT_COLUMNS, ShopTables, cart_lines
 from basketlake.session import materialize
 from basketlake.sources.feeds import read_feed, table_path
 
@@ -108,6 +109,35 @@ def restock_list(first_products: DataFrame, first_carts: DataFrame) -> DataFrame
             .withColumn("units", F.coalesce("units", F.lit(0))).filter("stock < units").withColumn("shortfall", F.col("units") - F.col("stock")))
 
 
+def stockout_forecast(landings: DataFrame, first_products: DataFrame) -> DataFrame:
+    """For how many more runs each product's stock lasts at the pace it has been falling.
+
+    The stock after each run is compared with that after the run before, for products that both hold. A rise is
+    a delivery and tells nothing about sales; any other pair is a selling run, in which the fall was sold.
+    ``first_products`` has today's stock. Products without one are left out; those without history have no pace.
+    """
+    # Runs are numbered without gaps, so a period's length is the number of runs in it.
+    numbers = (landings.select("run").distinct().withColumn("number", F.row_number().over(Window.orderBy("run")))
+               .withColumnRenamed("run", "_run"))
+    numbered = landings.join(numbers, F.col("run") == F.col("_run")).withColumn("run", F.col("number")).select(*landings.columns)
+    runs = landings.select("run").distinct().count()
+    order = Window.partitionBy("id").orderBy("since")
+    stock, before = F.col("record.stock"), F.when(F.lag("until").over(order) == F.col("since"), F.lag("record.stock").over(order))
+    periods = catalogue_periods(numbered, ["stock"]).withColumn("before", before).filter(stock.isNotNull())
+    # Within a period the stock stays as it is: selling runs that sold nothing.
+    still = F.coalesce("until", F.lit(runs + 1)) - F.col("since") - 1
+    history = periods.groupBy(F.col("id").alias("product_id")).agg(
+        F.count(F.when(stock > F.col("before"), 1)).alias("deliveries"),
+        (F.sum(still) + F.count(F.when(stock <= F.col("before"), 1))).alias("selling_runs"),
+        F.sum(F.when(stock <= F.col("before"), F.col("before").cast("long") - stock)).alias("sold"))
+    pace = F.when(F.col("selling_runs") > 0, F.coalesce("sold", F.lit(0)) / F.col("selling_runs"))
+    return (first_products.filter("stock is not null").select(F.col("id").alias("product_id"), "stock")
+            .join(history, "product_id", "left")
+            .select("product_id", "stock", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("deliveries", "selling_runs")],
+                    pace.alias("per_run"))
+            .withColumn("runs_left", F.when(F.col("per_run") != 0, F.col("stock") / F.col("per_run"))))
+
+
 def discount_depth_by_category(carts: DataFrame, products: DataFrame) -> DataFrame:
     """Per category the value of its cart lines, what their discounts take off, and its share of all discounts."""
     lines = cart_lines(carts, ("id", "price", "quantity", "discountPercentage"))
@@ -127,6 +157,36 @@ def discount_depth_by_category(carts: DataFrame, products: DataFrame) -> DataFra
         (F.col("discount") / F.lit(total) if total else F.lit(None).cast("double")).alias("share"))
 
 
+# ---------------------------------------------------------------- brands
+
+def comparable(text: Column | str) -> Column:
+    """Text in lower case without white space at its ends, and with one space for each run of it inside."""
+    return F.trim(F.regexp_replace(F.translate(F.lower(text), WHITESPACE, " " * len(WHITESPACE)), " +", " "))
+
+
+def recover_brands(products: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Products with a real brand in place of a missing one or one that repeats the whole name.
+
+    Such a product gets the longest brand known in the ``catalogue`` whose words its name starts with, spelled as
+    there. Each start of a name is looked up by equality, so the work grows with the names, not with names
+    times brands. ``source`` tells whether the brand was given, found in the title, or is none.
+    """
+    known = materialize(catalogue.select("brand", comparable("brand").alias("start")).filter("start != ''")
+                        .groupBy("start").agg(F.min("brand").alias("found")), "brands")
+    longest = known.agg(F.max(F.size(F.split("start", " ")))).first()[0] or 1
+    lacking = F.col("brand").isNull() | F.coalesce(F.col("brand") == F.col("name"), F.lit(False))
+    words = F.split(comparable("name"), " ")
+    starts = F.transform(F.sequence(F.lit(1), F.least(F.size(words), F.lit(longest))),
+                         lambda n: F.array_join(F.slice(words, F.lit(1), n), " "))
+    looked_up = (products.filter(lacking).select("product_id", "name", "category", "price", F.explode_outer(
+        F.when(F.col("name").isNotNull(), starts)).alias("start")).join(known, "start", "left")
+        .groupBy("product_id", "name", "category", "price")
+        .agg(F.max_by("found", F.when(F.col("found").isNotNull(), F.length("start"))).alias("brand"))
+        .withColumn("source", F.when(F.col("brand").isNull(), "none").otherwise("title")))
+    given = products.filter(~lacking).withColumn("source", F.lit("given"))
+    return given.select(*PRODUCT_COLUMNS, "source").unionByName(looked_up)
+
+
 # ---------------------------------------------------------------- recommendations
 
 def buyer_recommendations(carts: DataFrame, min_carts: int = PAIR_CARTS, k: int = OFFERS) -> DataFrame:
@@ -173,6 +233,15 @@ def restock_list_job(spark: SparkSession, location: str) -> DataFrame:
     return restock_list(shop.first_listings("products"), shop.first_listings("carts", "id", "quantity"))
 
 
+def stockout_forecast_job(spark: SparkSession, location: str) -> DataFrame:
+    return stockout_forecast(read_landings(spark, location), ShopTables(spark, location).first_listings("products"))
+
+
+def recover_brands_job(spark: SparkSession, location: str) -> DataFrame:
+    shop = ShopTables(spark, location)
+    return recover_brands(materialize(shop.products, "products"), shop.products_feed)
+
+
 def discount_depth_by_category_job(spark: SparkSession, location: str) -> DataFrame:
     shop = ShopTables(spark, location)
     return discount_depth_by_category(shop.carts_with("id", "price", "quantity", "discountPercentage"), shop.products)

@@ -2,7 +2,7 @@
 
 from basketlake.plans.analytics_sql import product_pairs_sql
 from basketlake.plans.reports_sql import FIRST_CARTS
-from basketlake.plans.tables_sql import with_tables
+from basketlake.plans.tables_sql import WHITESPACE_SQL, with_tables
 
 # The whole catalogue after every run, which the statement below compares run by run.
 CATALOGUE_CHANGES_SQL = """
@@ -91,3 +91,46 @@ ranked AS (
     SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY lift DESC, product_id) AS rank
     FROM best WHERE (user_id, product_id) NOT IN (SELECT (user_id, item) FROM owned))
 SELECT user_id, CAST(rank AS INTEGER) AS rank, product_id, because_of, lift FROM ranked WHERE rank <= 5"""
+
+
+# The stock of every product after every run, compared run by run.
+STOCKOUT_FORECAST_SQL = """
+WITH runs AS (SELECT run AS r, row_number() OVER (ORDER BY run) AS n FROM (SELECT DISTINCT run FROM catalogue_landings)),
+latest AS (
+    SELECT r, n, page, arg_max((run, fetch_id), (run, fetched_at, fetch_id)) AS landing
+    FROM runs JOIN catalogue_landings ON run <= r GROUP BY r, n, page),
+held AS (
+    SELECT n, id, stock
+    FROM (SELECT l.n, e.id, e.stock, row_number() OVER (PARTITION BY l.n, e.id ORDER BY e.page, e.pos) AS listing
+          FROM latest l JOIN catalogue_landings e ON e.page = l.page AND (e.run, e.fetch_id) = l.landing)
+    WHERE listing = 1 AND stock IS NOT NULL),
+history AS (
+    SELECT a.id, count(*) FILTER (WHERE b.stock > a.stock) AS deliveries, count(*) FILTER (WHERE b.stock <= a.stock) AS selling_runs,
+           sum(a.stock - b.stock) FILTER (WHERE b.stock <= a.stock) AS sold
+    FROM held a JOIN held b ON a.id = b.id AND b.n = a.n + 1 GROUP BY a.id),
+today AS (
+    SELECT id, stock
+    FROM (SELECT f.id, f.stock, row_number() OVER (PARTITION BY f.id ORDER BY f.page, f.pos) AS listing
+          FROM feed_products f JOIN (SELECT page, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id FROM feed_products GROUP BY page) l
+            ON f.page = l.page AND f.fetch_id = l.fetch_id)
+    WHERE listing = 1 AND stock IS NOT NULL)
+SELECT id AS product_id, stock, coalesce(deliveries, 0) AS deliveries, coalesce(selling_runs, 0) AS selling_runs,
+       CASE WHEN selling_runs > 0 THEN sold / selling_runs END AS per_run,
+       CASE WHEN selling_runs > 0 AND sold > 0 THEN stock / (sold / selling_runs) END AS runs_left
+FROM today LEFT JOIN history USING (id)"""
+
+
+def _comparable(text: str) -> str:
+    spaces = f"translate(lower({text}), {WHITESPACE_SQL}, repeat(' ', 29))"
+    return f"trim(regexp_replace({spaces}, ' +', ' ', 'g'))"
+
+
+RECOVER_BRANDS_SQL = with_tables(f"""
+SELECT p.product_id, p.name, p.category, CASE WHEN lacking THEN found.brand ELSE p.brand END AS brand, p.price,
+       CASE WHEN NOT lacking THEN 'given' WHEN found.brand IS NULL THEN 'none' ELSE 'title' END AS source
+FROM (SELECT *, brand IS NULL OR coalesce(brand = name, false) AS lacking FROM pt) p
+LEFT JOIN (
+    SELECT product_id, arg_max(k.brand, length(k.start)) AS brand
+    FROM pt JOIN (SELECT {_comparable('brand')} AS start, min(brand) AS brand FROM cp WHERE {_comparable('brand')} <> '' GROUP BY 1) k
+      ON starts_with({_comparable('name')} || ' ', k.start || ' ')
+    GROUP BY product_id) found ON found.product_id IS NOT DISTINCT FROM p.product_id""")

@@ -9,7 +9,7 @@ from basketlake.functions.text import THUMBNAIL_CATEGORY_PIECE, code_point_lengt
 from basketlake.operators.ordering import later_listings
 from basketlake.plans.checks import REQUIRED_FIELDS, REQUIRED_LINE_FIELDS
 from basketlake.plans.refresh import ALL_TABLES, RefreshRefused, build_into, table_violations
-from basketlake.plans.tables import MIN_PRODUCT_PRICE, ShopTables
+from basketlake.plans.tables import MIN_PRODUCT_PRICE, USER_ATTRIBUTES, USER_COLUMNS, ShopTables
 from basketlake.schemas import text_limit
 from basketlake.session import materialize, output_root
 from basketlake.sources.feeds import counted_feed
@@ -98,17 +98,20 @@ def landed_until(spark: SparkSession, location: str, until=None) -> dict[str, Da
     return {feed: counted_feed(spark, location, feed, until=until) for feed in ("users", "products", "carts")}
 
 
-def refresh_with_quarantine(spark: SparkSession, location: str, target: str, until=None) -> DataFrame:
+def refresh_with_quarantine(spark: SparkSession, location: str, target: str, until=None, prepare=None) -> DataFrame:
     """Build all eight tables from the usable records, publish them in one step and return the others.
 
     The records set aside are published with the tables, as ``set_aside_records``. The tables pass every check
     of a full refresh; should one fail all the same, nothing is published and the run ends with an error.
+    ``prepare`` is called with the shop before its tables are built and can put other rows in place of some.
     """
     store = open_tables(spark, target)
     feeds = {feed: materialize(rows, f"counted-{feed}") for feed, rows in landed_until(spark, location, until).items()}
     aside = store.stage(records_set_aside(feeds), SET_ASIDE)
     store.stage(record_list(feeds), RECORDS)
     shop = ShopTables.of(*[without(rows, feed, aside) for feed, rows in feeds.items()])
+    if prepare is not None:
+        prepare(shop)
     counts = table_violations(shop, build_into(shop, ALL_TABLES, store))
     if any(violations for _, _, violations in counts):
         store.discard()
@@ -118,5 +121,40 @@ def refresh_with_quarantine(spark: SparkSession, location: str, target: str, unt
     return aside
 
 
+def completed_users(users: DataFrame, listed: DataFrame, history: DataFrame) -> DataFrame:
+    """The user dimension with its stubs filled in from ``history``, and where each row comes from.
+
+    Users in ``listed`` (the ids that the feed holds) keep their row as it is: source ``feed``. The others take
+    all they can from the historical record with their id: ``history``, or ``none`` without one. ``history`` has
+    user_id and any of the other user columns; of several records of one id the least counts.
+    """
+    details = [(F.col(c) if c in history.columns else F.lit(None)).cast(kind).alias(c) for c, kind in USER_ATTRIBUTES]
+    past = history.filter("user_id is not null").groupBy("user_id").agg(F.min(F.struct(*details)).alias("past"))
+    stubs = users.select("user_id").join(listed, "user_id", "left_anti").join(past, "user_id", "left").select(
+        "user_id", *[f"past.{c}" for c in USER_COLUMNS[1:]], F.when(F.col("past").isNull(), "none").otherwise("history").alias("source"))
+    known = users.join(listed, "user_id", "left_semi").select(*USER_COLUMNS, F.lit("feed").alias("source"))
+    return known.unionByName(stubs)
+
+
+def complete_stub_users(spark: SparkSession, location: str, target: str, history: DataFrame) -> DataFrame:
+    """Refresh all eight tables with buyers whom only carts mention filled in from a historical user dataset.
+
+    Every table that shows such a buyer shows the completed row. Historical users whom no cart names are not
+    added. A historical text longer than its column allows stops the run, and all tables stay as they were.
+    An update from new landings alone doesn't know the history, so refresh with it again afterwards.
+
+    Returns the user dimension with ``source``: ``feed``, ``history`` or ``none``.
+    """
+    found = []
+
+    def complete(shop: ShopTables) -> None:
+        listed = shop.users_feed.select(F.col("id").alias("user_id")).distinct()
+        found.append(materialize(completed_users(materialize(shop.users, "users"), listed, history), "completed-users"))
+        shop.use_users(found[0].select(*USER_COLUMNS))
+
+    refresh_with_quarantine(spark, location, target, prepare=complete)
+    return found[0]
+
+
 def refresh_with_quarantine_job(spark: SparkSession, location: str) -> DataFrame:
     return refresh_with_quarantine(spark, location, output_root(spark, "shop"))

@@ -236,6 +236,10 @@ class ShopTables:
         shop._cache = {"users_feed": users, "products_feed": products, "carts_feed": carts}
         return shop
 
+    def use_users(self, users: DataFrame) -> None:
+        """Take these rows as the user dimension of every table built from now on."""
+        self._cache["users"] = users
+
     def _get(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()

@@ -11,9 +11,6 @@ from collections import Counter
 import duckdb
 from pyspark.sql import Row
 
-LANDED_TABLES = ["feed_users", "feed_products", "feed_carts", "fetch_log", "catalogue_landings"]
-
-
 def normalize(value):
     if isinstance(value, Row):
         return tuple(normalize(v) for v in value)
@@ -43,9 +40,10 @@ def rows_of_spark(df) -> Counter:
 def duck_connection(location: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in LANDED_TABLES:
-        path = os.path.join(location, f"{table}.parquet")
-        if os.path.exists(path):
+    for name in os.listdir(location):
+        table, kind = os.path.splitext(name)
+        path = os.path.join(location, name)
+        if kind == ".parquet" and os.path.isfile(path):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con
 

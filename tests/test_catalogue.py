@@ -14,7 +14,8 @@ DDL = ("id bigint, title string, category string, brand string, price decimal(18
        "fetch_id bigint, fetched_at timestamp")
 
 
-@pytest.mark.parametrize("name", ["catalogue_changes", "price_change_history", "restock_list", "buyer_recommendations"])
+@pytest.mark.parametrize("name", ["catalogue_changes", "price_change_history", "restock_list", "buyer_recommendations",
+                                  "stockout_forecast", "recover_brands"])
 def test_matches_reference_sql(spark, odd, name):
     assert_matches_sql(getattr(catalogue, f"{name}_job")(spark, odd), getattr(catalogue_sql, f"{name.upper()}_SQL"), odd)
 
@@ -72,3 +73,24 @@ def test_recommendations_leave_out_what_a_buyer_owns(spark):
 def test_products_to_restock(spark, tmp_path):
     landing = hand_landing(spark, str(tmp_path / "landing"))
     assert catalogue.restock_list_job(spark, landing).collect() == []  # no stock is known
+
+
+def test_pace_counts_falls_and_leaves_deliveries_out(spark):
+    stock = lambda run, product_id, n, page=0: (*seen(product_id, "1.00", run, page)[:5], n, *seen(product_id, "1.00", run, page)[6:])
+    # Product 1: 10, 10, 4, 9 and 7 in runs 1, 2, 5, 6 and 7. Product 2 is on a page that lands only twice.
+    landings = [stock(1, 1, 10), stock(2, 1, 10), stock(5, 1, 4), stock(6, 1, 9), stock(7, 1, 7), stock(1, 2, 5, 1), stock(6, 2, 3, 1),
+                stock(1, 3, None, 2), stock(7, 3, 8, 2)]
+    today = spark.createDataFrame([(1, 6), (2, 3), (3, 8), (4, 0), (5, None)], "id bigint, stock int")
+    found = {tuple(r) for r in catalogue.stockout_forecast(spark.createDataFrame(landings, DDL), today).collect()}
+    assert found == {(1, 6, 1, 3, 8 / 3, 2.25), (2, 3, 0, 4, 0.5, 6.0), (3, 8, 0, 0, None, None), (4, 0, 0, 0, None, None)}
+
+
+def test_brands_come_from_the_start_of_the_name(spark):
+    known = spark.createDataFrame([("Acme",), ("ACME",), ("Acme  Home",), (" ",), (None,), ("Ac",)], "brand string")
+    rows = [(1, "acme\u00a0 home Desk", None), (2, "Acme Homes", "Acme Homes"), (3, "Acmes", None),
+            (4, "Acme Lamp", "Other"), (5, None, None), (6, "ACME", "ACME"), (7, "", "")]
+    products = spark.createDataFrame([(i, name, None, brand, None) for i, name, brand in rows],
+                                     "product_id bigint, name string, category string, brand string, price decimal(18,2)")
+    found = {r.product_id: (r.brand, r.source) for r in catalogue.recover_brands(products, known).collect()}
+    assert found == {1: ("Acme  Home", "title"), 2: ("ACME", "title"), 3: (None, "none"), 4: ("Other", "given"), 5: (None, "none"),
+                     6: ("ACME", "title"), 7: (None, "none")}

@@ -71,3 +71,27 @@ def test_an_update_equals_a_full_rebuild(spark, tmp_path, change):
     versions = TableStore(spark, target).versions()
     again = incremental.incremental_refresh(spark, landing, target).collect()
     assert all(r.added == r.removed == 0 for r in again) and TableStore(spark, target).versions() == versions
+
+
+def test_stub_users_are_completed_in_every_table(spark, tmp_path):
+    landing, target = hand_landing(spark, str(tmp_path / "landing")), str(tmp_path / "target")
+    quarantine.refresh_with_quarantine(spark, landing, target)
+    before = {r.user_id: (r.total_spend, r.total_items) for r in TableStore(spark, target).scan("user_summaries").collect()}
+    history = spark.createDataFrame([(9, "Ivy", "Rome"), (1, "Old", "Oslo"), (70, "Else", "Bonn"), (None, "No", "One")],
+                                    "user_id bigint, first_name string, city string")
+    found = {r.user_id: (r.first_name, r.city, r.source) for r in quarantine.complete_stub_users(spark, landing, target, history).collect()}
+    assert found == {1: ("Ada", "Reno", "feed"), 2: ("Bo", "Waco", "feed"), 9: ("Ivy", "Rome", "history"), 8: (None, None, "none")}
+    store = TableStore(spark, target)
+    for table in ("users_table", "user_transactions", "user_summaries"):
+        assert {tuple(r) for r in store.scan(table).filter("user_id = 9").select("first_name", "city").collect()} == {("Ivy", "Rome")}
+    assert {r.user_id: (r.total_spend, r.total_items) for r in store.scan("user_summaries").collect()} == before
+
+
+def test_too_long_history_leaves_all_tables_as_they_were(spark, tmp_path):
+    landing, target = hand_landing(spark, str(tmp_path / "landing")), str(tmp_path / "target")
+    quarantine.refresh_with_quarantine(spark, landing, target)
+    before = contents(spark, target)
+    history = spark.createDataFrame([(9, "x" * 256)], "user_id bigint, first_name string")
+    with pytest.raises(refresh.RefreshRefused):
+        quarantine.complete_stub_users(spark, landing, target, history)
+    assert contents(spark, target) == before
