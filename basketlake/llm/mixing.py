@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketlake.llm.columns import set_names_aside
 from basketlake.llm.ranking import running_total, unit_hash
 from basketlake.session import materialize
 
@@ -95,11 +96,12 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     Size is the number of words. Documents without a word add nothing to any target and are left out.
     Other columns of ``docs`` are kept as they are.
     """
-    sized = docs.withColumn("_words", word_count(F.col("text")))
+    plain = set_names_aside(docs, "doc_id", "source", "text")
+    sized = plain.withColumn("_words", word_count(F.col("text")))
     plan = materialize(plan_mix(sized, "_words", **options).filter(F.size("finish_times") > 0), "mix-plan")
     seed = options.get("seed", 7)
     return (draw(sized, "_words", seed).join(plan.select("_source", "_draw", "finish_times"), ["_source", "_draw"])
-            .withColumn("_time", F.explode("finish_times")).orderBy("_time", "_source", "_draw").select(*docs.columns))
+            .withColumn("_time", F.explode("finish_times")).orderBy("_time", "_source", "_draw").select(*plain.columns).toDF(*docs.columns))
 
 
 def source_mix(spark: SparkSession, location: str) -> DataFrame:

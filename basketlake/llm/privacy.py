@@ -7,17 +7,28 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.llm.columns import set_names_aside
 from basketlake.session import materialize
 
 # What is looked for, in this order where several could match at one place.
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Господин"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+HEXTET = "[0-9A-Fa-f]{1,4}"
+IBAN = r"[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,6} ?[0-9A-Z]{1,4}"
 PATTERNS = [
     r"(?<![0-9A-Za-z])(?:(?=[a-f]*[0-9])[0-9a-f]{32,128}|(?=[A-F]*[0-9])[0-9A-F]{32,128})(?![0-9A-Za-z])",
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
     rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)",
+    # Network addresses of eight groups, or with groups left out; the latter need a digit, as words can be hex.
+    rf"(?<![0-9A-Za-z:])(?:(?:{HEXTET}:){{7}}{HEXTET}|(?=[A-Fa-f:]*\d)(?:{HEXTET}:){{1,6}}(?::{HEXTET}){{1,6}})(?![0-9A-Za-z:])",
+    rf"(?<![0-9A-Za-z]){IBAN}(?![0-9A-Za-z])",
+    # Access keys: a short prefix and a long run that has both letters and digits.
+    r"(?<![0-9A-Za-z_-])(?:[A-Za-z]{2,8}[_-]){1,3}(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[0-9A-Za-z]{16,128}(?![0-9A-Za-z])",
+    r"(?<![0-9A-Za-z])AKIA[0-9A-Z]{16}(?![0-9A-Za-z])",
+    # National numbers; neither the area code nor the exchange starts with 0 or 1.
+    r"(?<!\d)\([2-9]\d\d\) ?[2-9]\d\d[ -]\d{4}(?!\d)|(?<![\d-])[2-9]\d\d-[2-9]\d\d-\d{4}(?![\d-])",
     r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 ]
@@ -95,7 +106,8 @@ def identity(value: Column) -> Column:
     plain = F.lower(value)
     gender = F.when(is_female(value), F.lit("@female ")).otherwise(F.lit("@male "))
     return (F.when(is_name(value), F.concat(gender, F.lower(F.regexp_replace(value, r"^\S+ ", ""))))
-            .when(value.rlike(r"^[+\d][\d ().-]*$") & ~value.rlike(r"^[\d.]+\.[\d.]+$"),
+            .when(value.rlike(rf"^{IBAN}$"), F.lower(F.replace(value, F.lit(" "))))
+            .when(value.rlike(r"^[+(\d][\d ().-]*$") & ~value.rlike(r"^[\d.]+\.[\d.]+$"),
                   F.regexp_replace(value, r"[ ().-]", "")).otherwise(plain))
 
 
@@ -141,8 +153,16 @@ def add_surrogates(values: DataFrame, key: str) -> DataFrame:
     longer = F.when(F.col("attempt") > 0, F.translate(F.substr(digits, F.lit(40), F.lit(4)), HEX, "abcdefghiklmnopr"))
     mail = F.concat(F.coalesce(longer, F.lit("")), refilled(F.regexp_extract("name", r"^([^@]+@[^.]+)\.", 1), digits),
                     F.lit(".example.com"))
+    groups = F.array_join(F.transform(F.split(name, ""), lambda c, place: F.when(
+        c.rlike("[0-9a-f]"), F.substr(digits, place % 64 + 1, F.lit(1))).otherwise(c)), "")
+    prefix = F.regexp_extract("value", r"^((?:[A-Za-z]{2,8}[_-])+|AKIA)", 1)
+    rest = lambda start: refilled(F.substr(value, F.length(start) + 1, F.length(value)), digits)
     made = (F.when(value.contains("@"), mail)
             .when(value.startswith("+"), put_back(F.concat(country, numbers), value))
+            .when(value.startswith("("), put_back(numbers, value))
+            .when(value.contains(":"), groups)
+            .when(value.rlike(rf"^{IBAN}$"), F.upper(F.concat(F.substr(value, F.lit(1), F.lit(2)), rest(F.lit("DE")))))
+            .when(value.rlike(r"^(?:[A-Za-z]{2,8}[_-]|AKIA)") & ~is_name(value), F.concat(prefix, rest(prefix)))
             .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), address)
             .when(value.rlike(r"^[\d -]+$") & (size < 20), put_back(card, value))
             .when(is_name(value), person(is_female(value)))
@@ -183,15 +203,26 @@ def with_surnames(values: DataFrame, key: str) -> DataFrame:
     return values.withColumn("_family", family).join(made, "_family", "left").drop("_family")
 
 
+def without_titles(text: Column, made: Column) -> Column:
+    """Replace mentions of a person without the title, where the same text has the full name with it."""
+    full = F.filter(F.map_entries(made), lambda pair: is_name(pair["key"]) & pair["key"].rlike(r"^\S+ \S+ \S+$"))
+    bare = lambda name: F.regexp_replace(name, r"^\S+ ", "")
+    return F.aggregate(full, text, lambda done, pair: F.regexp_replace(
+        done, F.concat(F.lit(r"(?<![\p{L}'-])"), bare(pair["key"]), F.lit(r"(?![\p{L}'-])")), bare(pair["value"])))
+
+
 def replace_private(docs: DataFrame, key: str = "surrogates") -> DataFrame:
-    """Replace e-mail and network addresses, phone and card numbers, names after a title, and long hex secrets.
+    """Replace e-mail and network addresses, phone, card and bank account numbers, names, and secrets.
+
+    Names are found after a title, and then also without it in the same text. Secrets are long hex numbers and
+    access keys with a prefix.
 
     The same value gets the same surrogate everywhere, different values get different ones, and no
     surrogate is a value that the corpus holds. Whoever has ``key`` can make the same surrogates again; keep
     it secret. Texts without such data stay as they are, null stays null, and ``n_chars`` follows the new text.
     Other columns and repeated rows are untouched.
     """
-    names = docs.columns
+    names, docs = docs.columns, set_names_aside(docs, "text", "n_chars")
     matches = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     mentions = materialize(
         docs.filter(F.col("text").rlike(HINT))
@@ -211,10 +242,10 @@ def replace_private(docs: DataFrame, key: str = "surrogates") -> DataFrame:
     text = F.array_join(F.transform(parts, lambda part: F.concat(
         part["rest"], F.coalesce(F.element_at("_made", part["value"]), F.lit("")))), "")
     changed = (docs.withColumn("_text_id", F.xxhash64("text")).join(small, "_text_id", "left")
-               .withColumn("text", F.when(F.col("_made").isNull(), F.col("text")).otherwise(text)))
+               .withColumn("text", F.when(F.col("_made").isNull(), F.col("text")).otherwise(without_titles(text, F.col("_made")))))
     if "n_chars" in names:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*names)
+    return changed.select(*docs.columns).toDF(*names)
 
 
 def documents_without_private_data(spark: SparkSession, location: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.llm.columns import set_names_aside
 from basketlake.llm.mixing import source_key
 from basketlake.llm.ranking import running_total, unit_hash
 from basketlake.session import materialize
@@ -18,11 +19,12 @@ def interleave_shards(docs: DataFrame, shards: int = 16, seed: int = 11) -> Data
     fraction and cut into ``shards`` runs whose lengths differ by one at most, so each run takes the same
     share of every source, up to a row or so per source. ``slot`` counts from 0 within a shard.
 
-    ``docs`` needs ``doc_id`` and ``source``, and should be narrow: it is stored once and shuffled a few
+    ``docs`` needs ``doc_id``, ``source`` and ``size``, and should be narrow: it is stored once and shuffled a few
     times. Rows without a source are one more source; repeated rows keep their number; an empty table
     gives an empty result.
     """
-    rows = materialize(docs.withColumn("_source", source_key(F.col("source")))
+    plain = set_names_aside(docs, "doc_id", "source", "size")
+    rows = materialize(plain.withColumn("_source", source_key(F.col("source")))
                        .withColumn("_draw", unit_hash(seed, "doc_id", "size")).withColumn("_one", F.lit(1)), "shard-rows")
     counts = rows.groupBy("_source").agg(F.count("*").alias("_rows"))
     ranked = materialize(
@@ -33,7 +35,7 @@ def interleave_shards(docs: DataFrame, shards: int = 16, seed: int = 11) -> Data
     return (placed.withColumn("_place", F.col("_place") - 1)
             .withColumn("shard", F.expr(f"_place * {shards} div {max(total, 1)}").cast("int"))
             .withColumn("slot", F.expr(f"_place - (shard * {total}L + {shards - 1}) div {shards}").cast("long"))
-            .select(*docs.columns, "shard", "slot"))
+            .select(*plain.columns, "shard", "slot").toDF(*docs.columns, "shard", "slot"))
 
 
 def shard_assignment(spark: SparkSession, location: str) -> DataFrame:
