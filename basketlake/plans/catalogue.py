@@ -189,6 +189,31 @@ def recover_brands(products: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- recommendations
 
+def best_offers(candidates: DataFrame, owned: DataFrame, k: int) -> DataFrame:
+    """Each buyer's ``k`` best candidates that they don't own, from rows of user_id, owned, product_id and lift."""
+    best = (candidates.groupBy("user_id", "product_id").agg(F.max(F.struct("lift", (-F.col("owned")).alias("owned"))).alias("best"))
+            .join(owned.withColumnRenamed("owned", "product_id"), ["user_id", "product_id"], "left_anti"))
+    order = F.struct((-F.col("best.lift")).alias("low"), "product_id", F.col("best.owned").alias("owned"))
+    rank = Window.partitionBy("user_id").orderBy("offer")
+    return (best.select("user_id", order.alias("offer")).withColumn("rank", F.row_number().over(rank)).filter(F.col("rank") <= k)
+            .select("user_id", "rank", "offer.product_id", (-F.col("offer.owned")).alias("because_of"),
+                    (-F.col("offer.low")).alias("lift")))
+
+
+def promising(owned: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """The partners of products that buyers own, without those that can't be among a buyer's ``k`` best offers.
+
+    The closest ``k`` partners of each product give most buyers ``k`` offers already. No partner with a lower lift
+    than the last of these can be offered, so it is dropped before rows are gathered by buyer. Buyers
+    with fewer offers than that keep all partners.
+    """
+    place = F.row_number().over(Window.partitionBy("owned").orderBy(F.desc("lift"), "product_id"))
+    closest = links.withColumn("place", place).filter(F.col("place") <= k).drop("place")
+    least = best_offers(owned.join(closest, "owned"), owned, k).filter(F.col("rank") == k).select("user_id", F.col("lift").alias("least"))
+    return (owned.join(materialize(least, "least-lifts"), "user_id", "left").join(links, "owned")
+            .filter(F.col("least").isNull() | (F.col("lift") >= F.col("least"))).drop("least"))
+
+
 def buyer_recommendations(carts: DataFrame, min_carts: int = PAIR_CARTS, k: int = OFFERS) -> DataFrame:
     """The ``k`` products that go best with what each buyer has, by how often carts hold both.
 
@@ -208,14 +233,7 @@ def buyer_recommendations(carts: DataFrame, min_carts: int = PAIR_CARTS, k: int
         "product-links")
     owned = materialize(filled.filter("user_id is not null").select("user_id", F.explode("items").alias("owned")).distinct(),
                         "owned-products")
-    best = (owned.join(links, "owned").groupBy("user_id", "product_id")
-            .agg(F.max(F.struct("lift", (-F.col("owned")).alias("owned"))).alias("best"))
-            .join(owned.withColumnRenamed("owned", "product_id"), ["user_id", "product_id"], "left_anti"))
-    order = F.struct((-F.col("best.lift")).alias("low"), "product_id", F.col("best.owned").alias("owned"))
-    rank = Window.partitionBy("user_id").orderBy("offer")
-    return (best.select("user_id", order.alias("offer")).withColumn("rank", F.row_number().over(rank)).filter(F.col("rank") <= k)
-            .select("user_id", "rank", "offer.product_id", (-F.col("offer.owned")).alias("because_of"),
-                    (-F.col("offer.low")).alias("lift")))
+    return best_offers(promising(owned, links, k), owned, k)
 
 
 # ---------------------------------------------------------------- jobs

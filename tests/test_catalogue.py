@@ -94,3 +94,15 @@ def test_brands_come_from_the_start_of_the_name(spark):
     found = {r.product_id: (r.brand, r.source) for r in catalogue.recover_brands(products, known).collect()}
     assert found == {1: ("Acme  Home", "title"), 2: ("ACME", "title"), 3: (None, "none"), 4: ("Other", "given"), 5: (None, "none"),
                      6: ("ACME", "title"), 7: (None, "none")}
+
+
+def test_partners_that_can_not_be_offered_are_left_out_early(spark):
+    # Buyer 1 owns two products with 50 partners each, buyer 2 one product with three.
+    links = spark.createDataFrame([(owned, 100 + i, 2.0 + (i * 7 + owned) % 50) for owned in (1, 2) for i in range(50)]
+                                  + [(3, 100 + i, 1.5) for i in range(3)], "owned long, product_id long, lift double")
+    owned = spark.createDataFrame([(1, 1), (1, 2), (1, 107), (2, 3)], "user_id long, owned long")
+    kept = catalogue.promising(owned, links, 5)
+    every = owned.join(links, "owned")
+    assert kept.filter("user_id = 1").count() < 20 and kept.filter("user_id = 2").count() == 3
+    rows = [sorted(map(tuple, catalogue.best_offers(found, owned, 5).collect())) for found in (kept, every)]
+    assert rows[0] == rows[1] and len(rows[0]) == 8
