@@ -55,14 +55,12 @@ class LandingStore:
         return TableStore(self.spark, self.root).scan_parts("pages", PAGES_DDL)
 
     def merge(self, batch: DataFrame) -> None:
-        """Merge one batch of landed rows (any landings, any order) into the store."""
-        batch = batch.select(*columns_of(self.rows_ddl)).persist()
-        try:
-            self._merge(batch)
-        finally:
-            batch.unpersist()
-
-    def _merge(self, batch: DataFrame) -> None:
+        """Merge one batch of landed rows (any landings, any order) into the store.
+
+        The batch is read from its files each time it is needed. Kept in memory, its unpacked rows would take
+        many times the files' size, and each task would go through a whole file of them.
+        """
+        batch = batch.select(*columns_of(self.rows_ddl))
         batch_rows = current_rows(batch)
         batch_pages = (batch.groupBy("page").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("b")))
         stored_pages = self.stored_pages().select("page", F.struct("fetched_at", "fetch_id").alias("s"))

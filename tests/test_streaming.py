@@ -105,3 +105,12 @@ def test_results_are_live_after_each_batch_and_survive_a_stop(spark, tmp_path, m
     assert before.items() <= store.tables().items() and len(store.tables()) == 2 * len(before)
     jobs.streaming_purchaser_spend(spark, landing, work)
     assert spend() == first | {1: Decimal("430.01")}
+
+
+def test_a_batch_is_not_kept_in_memory(spark, tmp_path, monkeypatch):
+    from basketlake.streaming.landing import LandingStore
+    batch = spark.createDataFrame(landed([cart(1, 7, "2.00", [])]), FEED_DDL["feed_carts"])
+    kept = []
+    monkeypatch.setattr(type(batch), "persist", lambda self, *level: kept.append(self) or self)
+    LandingStore(spark, str(tmp_path / "store"), "carts").merge(batch)
+    assert not kept
