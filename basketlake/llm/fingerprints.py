@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,10 +13,15 @@ from basketlake.session import materialize
 # A sketch has three tables; every paragraph is entered once in each.
 TABLES = 3
 BASE_WIDTH = 8
-ROUNDS = 12
+MOST_TURNS = 64
 CHECK_BITS = 16
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed a single time, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def pieces(text: Column) -> Column:
     """The lines of a text, cut further after every word whose hash is less than those of both words beside it.
 
@@ -65,91 +71,102 @@ def cell(digest: Column, table: Column | int, width: Column | int) -> Column:
     return (table * width + F.pmod(F.xxhash64(digest, table), width)).cast("int")
 
 
+def exclusive_or(digests: Column) -> Column:
+    return F.aggregate(digests, F.lit(0).cast("long"), lambda held, digest: held.bitwiseXOR(digest))
+
+
 def fingerprint(digests: Column) -> Column:
-    """The sketch of fixed width as text: for each cell in use its number, count and combined digest."""
-    entries = F.flatten(F.transform(digests, lambda d: F.array(*[
-        F.struct(cell(d, table, BASE_WIDTH).alias("cell"), d.alias("digest")) for table in range(TABLES)])))
-    return F.concat_ws(" ", F.transform(F.sequence(F.lit(0), F.lit(TABLES * BASE_WIDTH - 1)), lambda at: F.aggregate(
-        F.filter(entries, lambda e: e["cell"] == at), F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("x")),
-        lambda held, e: F.struct((held["n"] + 1).alias("n"), held["x"].bitwiseXOR(e["digest"]).alias("x")),
-        lambda held: F.concat_ws(":", held["n"].cast("string"), F.lower(F.hex(held["x"]))))))
-
-
-def peel(cells: DataFrame, keys: list[str], table: int) -> DataFrame:
-    """Take out the digests that stand alone in a cell of one table, there and in the other tables."""
-    alone = ((F.floor(F.col("cell") / F.col("width")) == table) & (F.abs("n") == 1) & (check(F.col("x")) ==
-             F.col("x").bitwiseAND(F.lit((1 << CHECK_BITS) - 1))) & (cell(F.col("x"), table, F.col("width")) == F.col("cell")))
-    gone = [F.struct(cell(F.col("x"), other, F.col("width")).alias("cell"), (-F.col("n")).cast("int").alias("n"),
-                     F.col("x").alias("x"), F.lit(0).alias("found")) for other in range(TABLES) if other != table]
-    # What is found is counted in one row for each pair, so solved cells leave no rows behind.
-    counted = F.struct(F.lit(-1).alias("cell"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("x"), F.lit(1).alias("found"))
-    same = F.struct("cell", "n", "x", "found")
-    return (cells.withColumn("_part", F.explode(F.when(alone, F.array(counted, *gone)).otherwise(F.array(same))))
-            .select(*keys, "width", "_part.*").groupBy(*keys, "width", "cell")
-            .agg(F.sum("n").cast("int").alias("n"), F.bit_xor("x").alias("x"), F.sum("found").cast("int").alias("found"))
-            .filter("n != 0 or x != 0 or found != 0"))
+    """The sketch of fixed width as text: for each cell its number of paragraphs and their combined digest."""
+    def cells(table: int) -> Column:
+        entries = F.transform(digests, lambda d: F.struct(cell(d, table, BASE_WIDTH).alias("cell"), d.alias("digest")))
+        numbers = F.sequence(F.lit(table * BASE_WIDTH), F.lit((table + 1) * BASE_WIDTH - 1))
+        return once(entries, lambda entries: F.transform(numbers, lambda at: once(
+            F.filter(entries, lambda entry: entry["cell"] == at), lambda held: F.concat_ws(
+                ":", F.size(held).cast("string"), F.lower(F.hex(exclusive_or(held["digest"])))))))
+    return F.concat_ws(" ", *[cells(table) for table in range(TABLES)])
 
 
-def count_differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """How many paragraphs differ between ``left`` and ``right``, arrays of digests: ``keys`` and ``differing``.
+def turned(value: Column, bits: Column) -> Column:
+    """The 64 bits of a value turned round to the left."""
+    return F.call_function("shiftleft", value, bits).bitwiseOR(F.call_function("shiftrightunsigned", value, -bits))
 
-    The sketch of the right side is taken off that of the left, which leaves the paragraphs that only one
-    side has. A cell with one of them gives its digest, which is then taken out of its other cells, and so
-    on. A pair that can't be resolved is tried again with sketches twice as wide. Keys must be unique.
+
+def cells_in_use(digests: Column, width: Column) -> Column:
+    """What the cells of a sketch hold: digests with the same first bits (all but ``width``), combined by exclusive or.
+
+    Digests are sorted and each run of the same cell is combined, so the time taken grows with their number only.
     """
-    total = F.size("left") + F.size("right")
-    left_over = pairs.withColumn("width", F.greatest(F.lit(BASE_WIDTH), F.ceil(total * 0.6)).cast("int"))
-    done = None
-    while True:
-        items = F.concat(F.transform("left", lambda d: F.struct(F.lit(1).alias("n"), d.alias("x"))),
-                         F.transform("right", lambda d: F.struct(F.lit(-1).alias("n"), d.alias("x"))))
-        places = F.array(*[cell(F.col("_item.x"), table, F.col("width")) for table in range(TABLES)])
-        # Pairs are dealt out once by their keys, so all that follows stays where it is.
-        cells = (left_over.repartition(*keys).select(*keys, "width", F.explode(items).alias("_item"))
-                 .select(*keys, "width", "_item.*", F.explode(places).alias("cell"))
-                 .groupBy(*keys, "width", "cell").agg(F.sum("n").cast("int").alias("n"), F.bit_xor("x").alias("x"))
-                 .filter("n != 0 or x != 0").withColumn("found", F.lit(0)))
-        for turn in range(ROUNDS):
-            cells = peel(cells, keys, turn % TABLES)
-        result = materialize(cells.groupBy(*keys).agg(
-            F.sum("found").alias("differing"), F.max(F.expr("n != 0 or x != 0")).alias("_failed")), "sketch-differences")
-        solved = result.filter("not _failed").select(*keys, "differing")
-        done = solved if done is None else done.unionByName(solved)
-        failed = result.filter("_failed").select(*keys)
-        if failed.isEmpty():
-            return done
-        left_over = materialize(left_over.join(failed, keys, "left_semi").withColumn("width", F.col("width") * 2),
-                                "sketch-retries")
-
-
-def with_next_text(docs: DataFrame) -> DataFrame:
+    def cut(digests: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size(digests)), lambda at: (at == 1) | (F.call_function(
+            "shiftrightunsigned", F.get(digests, at - 2).bitwiseXOR(F.get(digests, at - 1)), width) != 0))
+        return once(starts, lambda starts: F.zip_with(
+            starts, F.concat(F.slice(starts, 2, F.size(starts)), F.array(F.size(digests) + 1)), lambda at, end: F.when(
+                end - at == 1, F.get(digests, at - 1)).otherwise(exclusive_or(F.slice(digests, at, end - at)))))
+    return once(F.sort_array(digests), cut)
+
+
+def differing(left: Column, right: Column) -> Column:
+    """How many digests only one of two arrays has, from the difference of their sketches.
+
+    A sketch has some four cells to a digest. In the difference, digests that both sides have cancel out, and
+    a cell with a single other one gives that digest. What is found is taken out of both sides, and the next
+    table, in which other bits of a digest choose its cell, shows what is left, until nothing is.
+    """
+    def turn(state: Column, number: Column, width: Column) -> Column:
+        def take(by: Column) -> Column:
+            cells = cells_in_use(F.transform(F.concat(state["left"], state["right"]), lambda digest: turned(digest, by)), width)
+            found = F.filter(F.transform(cells, lambda held: turned(held, -by)), lambda digest: (digest != 0) & (
+                check(digest) == digest.bitwiseAND(F.lit((1 << CHECK_BITS) - 1))))
+            return once(found, lambda found: F.struct(F.array_except(state["left"], found).alias("left"),
+                                                      F.array_except(state["right"], found).alias("right")))
+        return once((number * 11).cast("int"), take)
+
+    total = F.size(left) + F.size(right)
+    same = lambda state: exclusive_or(state["left"]) == exclusive_or(state["right"])
+    width = F.greatest(62 - F.ceil(F.log2(total)), F.lit(24)).cast("int")
+    rest = once(width, lambda width: F.aggregate(
+        F.sequence(F.lit(0), F.lit(MOST_TURNS - 1)), F.struct(left.alias("left"), right.alias("right")),
+        lambda state, number: F.when(same(state), state).otherwise(turn(state, number, width))))
+    return once(rest, lambda rest: F.when(same(rest), total - F.size(rest["left"]) - F.size(rest["right"])).otherwise(
+        F.raise_error(F.lit("sketches can't be resolved"))))
+
+
+def count_differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """How many paragraphs differ between ``left`` and ``right``, arrays of digests: ``keys`` and ``differing``."""
+    return pairs.select(*keys, differing(F.col("left"), F.col("right")).alias("differing"))
+
+
+def with_next_text(docs: DataFrame, **made: Column) -> DataFrame:
     """Add ``next_text``: the text of the document with the next lower doc_id; after the last comes the first.
 
-    Ids are cut into ranges, as many as the square root of their number, and ordered within each. The
-    document after a range's last is the first of the next range that has any; those few are looked up.
+    Columns ``made`` from a document are added too, each with the next document's (``next_<name>``) beside it.
+
+    Ids are cut into ranges, as many as the square root of their number, and ordered within each, so texts are
+    dealt out once. The document after a range's last is the first of the next range that has any; those few are
+    looked up by their ids.
     """
     ids = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    if not ids[2]:
-        return docs.withColumn("next_text", F.lit(None).cast("string"))
     width = max((ids[1] - ids[0] + 1) // (math.isqrt(ids[2]) + 1), 1) if ids[0] is not None else 1
-    ranged = docs.withColumn("_range", F.coalesce(F.expr(f"(doc_id - ({ids[0]})) div {width}"), F.lit(-1)))
+    ranged = docs.withColumn("_range", F.coalesce(F.expr(f"(doc_id - ({ids[0] or 0})) div {width}"), F.lit(-1)))
     heads = ranged.groupBy("_range").agg(F.max("doc_id").alias("_head"))
     order = Window.orderBy(F.desc("_range"))
     every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    after = heads.select("_range", F.coalesce(F.lead("_head").over(order), F.first("_head").over(every)).alias("_next"))
-    first = materialize(after.join(docs.select(F.col("doc_id").alias("_next"), F.col("text").alias("_first")), "_next", "left")
-                        .groupBy("_range").agg(F.first("_first").alias("_first")), "fingerprint-heads")
+    after = materialize(heads.select("_range", F.coalesce(F.lead("_head").over(order), F.first("_head").over(every)).alias("doc_id")),
+                        "fingerprint-heads")
+    kept = F.struct("text", *made)
+    first = materialize(docs.join(F.broadcast(after), "doc_id").withColumns(made).groupBy("_range").agg(F.first(kept).alias("_first")),
+                        "fingerprint-heads")
     within = Window.partitionBy("_range").orderBy(F.desc("doc_id"))
-    following = F.lead(F.struct("text")).over(within)
-    return (ranged.withColumn("_following", following).join(first, "_range", "left")
-            .withColumn("next_text", F.when(F.col("_following").isNull(), F.col("_first")).otherwise(F.col("_following.text")))
-            .drop("_range", "_following", "_first"))
+    # Made after texts are dealt out, so that they are not sent along.
+    rows = (ranged.repartition("_range").withColumns(made).withColumn("_following", F.lead(kept).over(within))
+            .join(first, "_range", "left").withColumn("_next", F.coalesce("_following", "_first")))
+    return rows.select(*docs.columns, *made, *[F.col(f"_next.{name}").alias(f"next_{name}") for name in ("text", *made)])
 
 
-def likeness(differing: Column, left: Column, right: Column) -> Column:
+def likeness(left: Column, right: Column) -> Column:
     """Shared over all different paragraphs of two texts, from the number that only one of them has."""
     total = F.size(left) + F.size(right)
-    return (total - F.coalesce(differing, F.lit(0))) / (total + F.coalesce(differing, F.lit(0)))
+    return once(differing(left, right), lambda alone: (total - alone) / (total + alone))
 
 
 def edited_fingerprints(spark: SparkSession, location: str) -> DataFrame:
@@ -161,19 +178,9 @@ def edited_fingerprints(spark: SparkSession, location: str) -> DataFrame:
     half = F.floor(F.length("text") / 2).cast("int")
     size = F.length("text")
     edited = F.concat(F.substr("text", F.lit(1), size - half), F.substr("next_text", F.lit(1), half))
-    rows = (with_next_text(docs).withColumn("_edited", edited)
-            .select("doc_id", size.cast("long").alias("n_chars"), F.sha2("_edited", 256).alias("edited_sha256"),
-                    paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("_edited")).alias("edited"),
-                    paragraph_digests(F.col("next_text")).alias("next")))
-    rows = materialize(rows, "fingerprint-digests")
-    pairs = rows.select("doc_id", F.col("own").alias("left"), F.explode(F.array(
-        F.struct(F.lit("edited").alias("version"), F.col("edited").alias("right")),
-        F.struct(F.lit("next").alias("version"), F.col("next").alias("right")))).alias("_pair")).select("doc_id", "left", "_pair.*")
-    found = count_differences(pairs, ["doc_id", "version"]).groupBy("doc_id").agg(
-        F.max(F.when(F.col("version") == "edited", F.col("differing"))).alias("_edited"),
-        F.max(F.when(F.col("version") == "next", F.col("differing"))).alias("_next"))
-    return rows.join(found, "doc_id", "left").select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
-        fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        likeness(F.col("_edited"), F.col("own"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("_next"), F.col("own"), F.col("next")).alias("near_next"))
+    rows = (with_next_text(docs, own=paragraph_digests(F.col("text"))).withColumn("_edited", edited)
+            .withColumn("edited", paragraph_digests(F.col("_edited"))))
+    return rows.select(
+        "doc_id", size.cast("long").alias("n_chars"), F.sha2("_edited", 256).alias("edited_sha256"),
+        fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("edited")).alias("near_edited"), likeness(F.col("own"), F.col("next_own")).alias("near_next"))

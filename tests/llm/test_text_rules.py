@@ -1,5 +1,6 @@
 """Quality rules, near-duplicates, surrogates and sketches against brute force on small texts."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from basketlake.llm import dedup
 from basketlake.llm.dedup import (SAMPLES, alike_pairs, band_hashes, keep_one_of_each, near_duplicate_classes, shingle_weights,
                                   similarity)
-from basketlake.llm.fingerprints import count_differences, fingerprint, paragraph_digests, with_next_text
+from basketlake.llm.fingerprints import count_differences, edited_fingerprints, fingerprint, paragraph_digests, with_next_text
 from basketlake.llm.privacy import replace_private
 from basketlake.llm.quality import keep_good_documents, repetition
 from basketlake.llm.words import word_hashes
@@ -201,3 +202,30 @@ def test_next_text_goes_down_the_ids_and_around(spark):
     order = sorted(ids, reverse=True)
     texts = {row.doc_id: row.next_text for row in with_next_text(docs).collect()}
     assert texts == {i: f"t{after}" if after != 18 else None for i, after in zip(order, order[1:] + order[:1])}
+
+
+def test_sketches_are_compared_within_their_rows(spark):
+    docs = spark.createDataFrame([(1, "a b", "a c")], "id long, a string, b string")
+    pairs = docs.select("id", paragraph_digests(F.col("a")).alias("left"), paragraph_digests(F.col("b")).alias("right"))
+    assert "Exchange" not in count_differences(pairs, ["id"])._jdf.queryExecution().executedPlan().toString()
+
+
+def test_edited_texts_match_brute_force(spark, scratch_dir):
+    rng = random.Random(9)
+    texts = {i: text_of(rng, rng.choice([1, 12, 90])) for i in range(1, 30)} | {30: None, 31: "", 32: "same text", 33: "same text"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    order = sorted(texts, reverse=True)
+    versions = []
+    for i, after in zip(order, order[1:] + order[:1]):
+        own, following = texts[i] or "", texts[after] or ""
+        half = len(own) // 2
+        versions.append((i, own, own[:len(own) - half] + following[:half], following))
+    digests = spark.createDataFrame(versions, "doc_id long, own string, edited string, next string").select(
+        "doc_id", "edited", *[paragraph_digests(F.col(c)).alias(f"{c}_digests") for c in ("own", "edited", "next")]).collect()
+    found = {row.doc_id: row for row in edited_fingerprints(spark, scratch_dir).collect()}
+    assert len(found) == len(texts) and found[32].fingerprint == found[33].fingerprint
+    for row in digests:
+        own, edited, after = set(row.own_digests), set(row.edited_digests), set(row.next_digests)
+        assert found[row.doc_id].edited_sha256 == hashlib.sha256(row.edited.encode()).hexdigest()
+        assert found[row.doc_id].near_edited == len(own & edited) / len(own | edited)
+        assert found[row.doc_id].near_next == len(own & after) / len(own | after)
