@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.operators.changes import row_changes
 from basketlake.operators.landing import current_rows
 from basketlake.operators.ordering import first_listing
 from basketlake.plans import tables as T
@@ -41,17 +42,18 @@ class Update:
         """
         before = self.store.scan(table)
         stale = stale.select(key).distinct()
-        old = materialize(before.join(stale, key, "left_semi").select(*before.columns), f"old-{table}")
+        old = before.join(stale, key, "left_semi").select(*before.columns)
         fresh = materialize(fresh.select(*before.columns), f"fresh-{table}")
-        gone, new = (materialize(a.exceptAll(b), f"changed-{table}") for a, b in ((old, fresh), (fresh, old)))
-        removed, added, rows = gone.count(), new.count(), before.count()
+        changed = materialize(row_changes(old, fresh, [key]), f"changed-{table}")
+        removed, added = changed.agg(F.coalesce(F.sum("removed"), F.lit(0)), F.coalesce(F.sum("added"), F.lit(0))).first()
+        rows = before.count()
         self.report[table] = (rows, rows - removed + added, added, removed)
         if removed or added:
             kept = before.join(stale, key, "left_anti").select(*before.columns)
             self.now[table] = self.store.stage(kept.unionByName(fresh), table, STORED_ORDER.get(table, ()))
         else:
             self.now[table] = before
-        return gone.select(key).unionByName(new.select(key)).distinct()
+        return changed.select(key)
 
 
 def incremental_refresh(spark: SparkSession, location: str, target: str) -> DataFrame:
