@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.operators.changes import row_changes
 from basketlake.plans import tables as T
 from basketlake.plans.checks import key_violations, limit_violation_rows, required_fields_check
 from basketlake.schemas import BASE_TABLES, REPORTING_TABLES, TABLE_DDL, TABLE_KEYS
@@ -179,7 +180,7 @@ def write_base_table(spark: SparkSession, location: str, table: str, target: str
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """True when two DataFrames hold the same multiset of rows (distributed comparison)."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    return row_changes(a, b).isEmpty()
 
 
 def verify_target(spark: SparkSession, location: str, target: str) -> DataFrame:
@@ -187,12 +188,13 @@ def verify_target(spark: SparkSession, location: str, target: str) -> DataFrame:
 
     One row per table: rows in the target (NULL when absent) and whether the
     target equals the clean build; an absent table counts as consistent only
-    when a clean run would not have written it.
+    when a clean run would not have written it. Only tables that the target has are built for this.
     """
-    _, built = built_tables(spark, location, ALL_TABLES)
     store, rows = TableStore(spark, target), []
+    present = [table for table in ALL_TABLES if store.has(table)]
+    built = built_tables(spark, location, present)[1] if present else {}
     for table in ALL_TABLES:
-        if store.has(table):
+        if table in present:
             stored = store.scan(table)
             rows.append((table, stored.count(), same_rows(stored, built[table])))
         else:

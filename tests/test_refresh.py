@@ -156,3 +156,8 @@ def test_summaries_are_stored_in_order(spark, hand, tmp_path):
     assert [r.user_id for r in stored_rows] == sorted(r.user_id for r in stored_rows)
     assert rows_of_spark(stored(spark, target, "user_summaries")) == rows_of_spark(
         tables.ShopTables(spark, hand).table("user_summaries"))
+
+
+def test_nothing_is_built_to_verify_an_empty_target(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr("basketlake.plans.refresh.built_tables", lambda *_: pytest.fail("built without need"))
+    assert {row.matches_clean_build for row in refresh.verify_target(spark, scratch_dir, f"{scratch_dir}/none").collect()} == {None}
