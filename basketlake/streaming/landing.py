@@ -78,12 +78,14 @@ class LandingStore:
 
         replaced = changed.filter(~F.col("same")).select("page")
         rows = (beside(self.stored_rows()).join(replaced, "page", "left_anti")
-                .unionByName(batch_rows.join(changed.select("page"), "page", "left_semi")).dropDuplicates(["page", "pos"]))
+                .unionByName(batch_rows.join(changed.select("page"), "page", "left_semi")))
         pages = (beside(self.stored_pages()).join(changed.select("page"), "page", "left_anti")
                  .unionByName(changed.select("page", "b.fetched_at", "b.fetch_id")))
-        store, part = TableStore(self.spark, self.root), self._part()
-        store.publish(store.stage_parts(rows.withColumn("part", part), "rows", "part")
-                      + store.stage_parts(pages.withColumn("part", part), "pages", "part"))
+        # Dealt out by part, so that each is written as one file.
+        rows = rows.withColumn("part", self._part()).repartition("part").dropDuplicates(["part", "page", "pos"])
+        pages = pages.withColumn("part", self._part()).repartition("part")
+        store = TableStore(self.spark, self.root)
+        store.publish(store.stage_parts(rows, "rows", "part") + store.stage_parts(pages, "pages", "part"))
 
 
 def stream_into_store(spark: SparkSession, source: str, store: LandingStore, checkpoint: str,

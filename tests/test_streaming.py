@@ -114,3 +114,18 @@ def test_a_batch_is_not_kept_in_memory(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(type(batch), "persist", lambda self, *level: kept.append(self) or self)
     LandingStore(spark, str(tmp_path / "store"), "carts").merge(batch)
     assert not kept
+
+
+def test_each_part_is_one_file_however_many_tasks_merge(spark, tmp_path):
+    from basketlake.streaming.landing import LandingStore
+    pages = [landed([cart(10 * page + n, 7, "2.00", []) for n in range(3)], page=page, fetch_id=page + 1) for page in range(40)]
+    batch = spark.createDataFrame([row for page in pages for row in page], FEED_DDL["feed_carts"])
+    store, setting = LandingStore(spark, str(tmp_path / "store"), "carts", pages_per_part=20), "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        store.merge(batch)
+    finally:
+        spark.conf.set(setting, before)
+    assert store.stored_rows().count() == 120
+    assert [len(list(tmp_path.glob(f"store/data/*/{table}/part={part}/*.parquet"))) for table in ("rows", "pages") for part in (0, 1)] == [1] * 4
