@@ -32,7 +32,8 @@ def sales_lines_from_urls(urls: DataFrame, raw_root: str, ask: Callable[[DataFra
     """Fetch every page in ``urls`` (column ``url``), land it and build the sales lines from the landed documents.
 
     When a page is not served, the run ends with ``FetchFailed`` before any table is built. Each landed page
-    replaces its last copy, so a second run gives the same lines.
+    replaces its last copy, so a second run gives the same lines. Documents are landed compressed: as plain
+    text they take many times the room of everything else that the run writes.
     """
-    ask_for_pages(urls.select("url", page_from_url("url").alias("page")).distinct(), raw_root, ask)
+    ask_for_pages(urls.select("url", page_from_url("url").alias("page")).distinct(), raw_root, ask, "gzip")
     return sales_lines(tables_from_documents(urls.sparkSession, raw_root))
