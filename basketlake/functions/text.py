@@ -44,7 +44,8 @@ def thumbnail_category(thumbnail: Column | str) -> Column:
 def thumbnail_too_short(thumbnail: Column | str) -> Column:
     """True when the thumbnail has no category piece at all (NULL or too few pieces)."""
     t = F.col(thumbnail) if isinstance(thumbnail, str) else thumbnail
-    return t.isNull() | (F.size(path_pieces(t)) <= THUMBNAIL_CATEGORY_PIECE)
+    # What precedes a slash is the whole text only when it has no such slash; no piece is built for this.
+    return t.isNull() | (F.substring_index(t, "/", THUMBNAIL_CATEGORY_PIECE) == t)
 
 
 def thumbnail_malformed(thumbnail: Column | str) -> Column:

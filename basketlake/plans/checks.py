@@ -22,17 +22,21 @@ from basketlake.schemas import LANDING_COLUMNS, MONEY_PRECISION, MONEY_SCALE, te
 MONEY_COLUMNS = ("price", "total_cart_value", "total_spend", "total_sales")
 
 
+def null_key(key: Sequence[str]) -> F.Column:
+    """True when any column of a key is NULL."""
+    any_null = F.lit(False)
+    for k in key:
+        any_null = any_null | F.col(k).isNull()
+    return any_null
+
+
 def key_violations(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key tuples that contain a NULL or occur on more than one row (NULL equals NULL).
 
     Columns: the key columns, ``rows`` and ``null_key``. Empty when the key holds.
     """
-    key = list(key)
-    any_null = F.lit(False)
-    for k in key:
-        any_null = any_null | F.col(k).isNull()
     return (table.groupBy(*key).agg(F.count("*").alias("rows"))
-            .withColumn("null_key", any_null)
+            .withColumn("null_key", null_key(key))
             .filter((F.col("rows") > 1) | F.col("null_key")))
 
 

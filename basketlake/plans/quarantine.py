@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +30,13 @@ TEXT_FIELDS = {
 }
 
 
-def any_line(test) -> Column:
-    return F.exists("products", test)
+def named(found: dict[str, Column]) -> Column:
+    """The reasons that hold."""
+    return F.array_compact(F.array(*[F.when(holds, F.lit(reason)) for reason, holds in found.items()]))
 
 
 def reasons(feed: str) -> Column:
-    """Why a record can't be used, as far as the record itself shows."""
+    """Why a record can't be used, as far as its own fields show."""
     missing = F.lit(False)
     for field in REQUIRED_FIELDS[feed]:
         missing |= F.col(field).isNull()
@@ -41,23 +45,34 @@ def reasons(feed: str) -> Column:
         long |= code_point_length(field) > text_limit(column)
     found = {"missing_field": missing, "too_long": long}
     if feed == "carts":
-        for field in REQUIRED_LINE_FIELDS:
-            missing |= F.exists(F.col(f"products.{field}"), lambda value: value.isNull())
-        category = lambda line: path_piece(line["thumbnail"], THUMBNAIL_CATEGORY_PIECE)
         ids = F.filter(F.col("products.id"), lambda i: i.isNotNull())
-        found = {
-            "missing_field": missing,
-            "too_long": any_line(lambda line: code_point_length(line["title"]) > text_limit("name")),
-            "bad_thumbnail": any_line(lambda line: (line["price"] > MIN_PRODUCT_PRICE) & (
-                thumbnail_too_short(line["thumbnail"]) | (code_point_length(category(line)) > text_limit("category")))),
-            "repeated_product": F.size(F.array_distinct(ids)) < F.size(ids),
-        }
-    return F.array_compact(F.array(*[F.when(holds, F.lit(reason)) for reason, holds in found.items()]))
+        found = {"missing_field": missing, "repeated_product": F.size(F.array_distinct(ids)) < F.size(ids)}
+    return named(found)
+
+
+def line_reasons() -> dict[str, Column]:
+    """Why a cart can't be used, as far as one of its lines (column ``line``) shows."""
+    missing = F.lit(False)
+    for field in REQUIRED_LINE_FIELDS:
+        missing |= F.col(f"line.{field}").isNull()
+    thumbnail, limit = F.col("line.thumbnail"), text_limit("category")
+    # A category is part of its thumbnail, so it is only taken out of long ones.
+    long_category = (code_point_length(thumbnail) > limit) & (code_point_length(path_piece(thumbnail, THUMBNAIL_CATEGORY_PIECE)) > limit)
+    return {"missing_field": missing, "too_long": code_point_length("line.title") > text_limit("name"),
+            "bad_thumbnail": (F.col("line.price") > MIN_PRODUCT_PRICE) & (thumbnail_too_short(thumbnail) | long_category)}
 
 
 def judged(feed: str, records: DataFrame) -> DataFrame:
     """One row per record and reason that the record itself shows."""
-    return records.select(F.lit(feed).alias("feed"), "page", "pos", "id", F.explode(reasons(feed)).alias("reason"))
+    place = [F.lit(feed).alias("feed"), "page", "pos", "id"]
+    found = records.select(*place, F.explode(reasons(feed)).alias("reason"))
+    if feed != "carts":
+        return found
+    # Nearly all lines are sound: the reasons are only listed for the others.
+    tests = line_reasons()
+    lines = (records.select("page", "pos", "id", F.explode("products").alias("line"))
+             .filter(reduce(or_, tests.values())).select(*place, F.explode(named(tests)).alias("reason")))
+    return found.unionByName(lines).distinct()
 
 
 def repeated_carts(carts: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketlake.operators.changes import row_changes
 from basketlake.plans import tables as T
-from basketlake.plans.checks import key_violations, limit_violation_rows, required_fields_check
+from basketlake.plans.checks import key_violations, limit_violation_rows, null_key, required_fields_check
 from basketlake.schemas import BASE_TABLES, REPORTING_TABLES, TABLE_DDL, TABLE_KEYS
 from basketlake.session import output_root
 from basketlake.sources.csv import read_csv, write_csv
@@ -51,10 +51,12 @@ def build_into(shop: T.ShopTables, names, store=None) -> dict[str, DataFrame]:
 
 
 def _check_counts(df: DataFrame, table: str) -> tuple[int, int, int]:
-    """(rows, rows over a length or money limit, key violations) of one table, in two jobs."""
-    row = df.agg(F.count("*").alias("rows"), limit_violation_rows(df).alias("long")).first()
-    keys = key_violations(df, TABLE_KEYS[table]).count()
-    return row["rows"], row["long"], keys
+    """(rows, rows over a length or money limit, key violations) of one table, which is read once."""
+    key = TABLE_KEYS[table]
+    per_key = df.groupBy(*key).agg(F.count("*").alias("_rows"), limit_violation_rows(df).alias("_long"))
+    row = per_key.agg(F.sum("_rows").alias("rows"), F.sum("_long").alias("long"),
+                      F.count_if((F.col("_rows") > 1) | null_key(key)).alias("keys")).first()
+    return row["rows"] or 0, row["long"] or 0, row["keys"]
 
 
 # ---------------------------------------------------------------- CSV staging

@@ -13,11 +13,12 @@ functions take a session and a landing location and read the feeds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from basketlake.functions.money import mean_round_half_up, mean_round_twice
-from basketlake.functions.text import (path_piece, strip_whitespace, THUMBNAIL_CATEGORY_PIECE,
+from basketlake.functions.text import (strip_whitespace, THUMBNAIL_CATEGORY_PIECE, thumbnail_category,
                                        thumbnail_too_short)
 from basketlake.operators.nested import explode_lines, stub_rows
 from basketlake.operators.ordering import first_by_order, first_listing
@@ -48,12 +49,15 @@ def cart_lines(carts: DataFrame, fields=LINE_FIELDS) -> DataFrame:
 
     Columns: cart_id, user_id, total_cart_value, page, pos, line_pos and the
     requested line fields (product_id, title, price, quantity, thumbnail).
-    Only the requested fields are zipped from the ``products`` list, so the
-    Parquet scan reads just those nested columns. An empty or NULL list gives
-    no line.
+    When lines have texts that were not requested, only the requested fields
+    are zipped from the ``products`` list, so the Parquet scan passes over
+    those texts; otherwise the list is exploded as it is, which is faster. An
+    empty or NULL list gives no line.
     """
-    zipped = F.arrays_zip(*[F.col(f"products.{f}") for f in fields])
-    lines = explode_lines(carts.withColumn("_lines", zipped), "_lines",
+    spare_text = any(f.name not in fields and isinstance(f.dataType, StringType)
+                     for f in carts.schema["products"].dataType.elementType)
+    listed = F.arrays_zip(*[F.col(f"products.{f}") for f in fields]) if spare_text else F.col("products")
+    lines = explode_lines(carts.withColumn("_lines", listed), "_lines",
                           ["id", "userId", "total", "page", "pos"])
     return lines.select(
         F.col("id").alias("cart_id"), F.col("userId").alias("user_id"),
@@ -102,8 +106,8 @@ def dear_cart_lines(carts: DataFrame, min_price=MIN_PRODUCT_PRICE) -> DataFrame:
     return lines.filter(F.col("price") > F.lit(min_price))
 
 
-def _derived_product(lines: DataFrame) -> DataFrame:
-    """Name, brand and category of a product derived from a qualifying cart line.
+def _usable_thumbnail() -> Column:
+    """The thumbnail of a qualifying cart line, from which a product can be derived.
 
     A line without title or thumbnail, or whose thumbnail has too few pieces,
     stops the job: the product it should yield cannot be built.
@@ -114,17 +118,15 @@ def _derived_product(lines: DataFrame) -> DataFrame:
                        F.lit(", line "), F.col("line_pos").cast("string"),
                        F.lit("): NULL title or thumbnail without piece "),
                        F.lit(str(THUMBNAIL_CATEGORY_PIECE)))
-    name = strip_whitespace("title")
-    category = F.when(broken, F.raise_error(message)).otherwise(
-        strip_whitespace(path_piece("thumbnail", THUMBNAIL_CATEGORY_PIECE)))
-    return lines.select(
-        "product_id", name.alias("name"), category.alias("category"), name.alias("brand"),
-        "price", "page", "pos", "line_pos")
+    return F.when(broken, F.raise_error(message)).otherwise(F.col("thumbnail"))
 
 
 def cart_products(carts: DataFrame, min_price=MIN_PRODUCT_PRICE) -> DataFrame:
     """One candidate product per cart line priced above ``min_price``; nothing merged."""
-    return _derived_product(dear_cart_lines(carts, min_price)).select(*PRODUCT_COLUMNS)
+    name = strip_whitespace("title")
+    return dear_cart_lines(carts, min_price).select(
+        "product_id", name.alias("name"), thumbnail_category(_usable_thumbnail()).alias("category"),
+        name.alias("brand"), "price")
 
 
 def products_table(products: DataFrame, carts: DataFrame, min_price=MIN_PRODUCT_PRICE) -> DataFrame:
@@ -139,15 +141,26 @@ def products_table(products: DataFrame, carts: DataFrame, min_price=MIN_PRODUCT_
 
 
 def products_from_lines(products: DataFrame, dear_lines: DataFrame, min_price=MIN_PRODUCT_PRICE) -> DataFrame:
-    """``products_table`` given the cart lines priced above ``min_price``."""
+    """``products_table`` given the cart lines priced above ``min_price``.
+
+    Every line is checked, but name, brand and category are derived only from
+    the line that is taken for a product, not from all that name it.
+    """
     catalogue = (products.filter(F.col("price") > F.lit(min_price))
                  .select(F.col("id").alias("product_id"), F.col("title").alias("name"),
                          "category", "brand", "price", F.lit(0).alias("_source"),
                          "page", "pos", F.lit(0).alias("line_pos")))
-    derived = _derived_product(dear_lines).withColumn("_source", F.lit(1))
-    candidates = catalogue.unionByName(derived)
-    return first_by_order(candidates, ["product_id"], ["_source", "page", "pos", "line_pos"],
-                          PRODUCT_COLUMNS[1:])
+    lines = dear_lines.select("product_id", F.col("title").alias("name"), _usable_thumbnail().alias("category"),
+                              F.lit(None).cast("string").alias("brand"), "price", F.lit(1).alias("_source"),
+                              "page", "pos", "line_pos")
+    chosen = first_by_order(catalogue.unionByName(lines).withColumn("_from_line", F.col("_source") == 1),
+                            ["product_id"], ["_source", "page", "pos", "line_pos"], [*PRODUCT_COLUMNS[1:], "_from_line"])
+
+    def either(derived: Column, listed: str) -> Column:
+        return F.when(F.col("_from_line"), derived).otherwise(F.col(listed)).alias(listed)
+
+    return chosen.select("product_id", either(strip_whitespace("name"), "name"), either(thumbnail_category("category"), "category"),
+                         either(strip_whitespace("name"), "brand"), "price")
 
 
 # ---------------------------------------------------------------- reporting tables

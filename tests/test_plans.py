@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from basketlake.plans import audits, reports, tables
+from basketlake.plans import audits, quarantine, reports, tables
 from tests.support import rows_of_spark
 
 
@@ -72,3 +72,16 @@ def test_results_do_not_depend_on_partitioning(spark, odd, job):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_products_are_derived_after_the_choice(spark, odd):
+    """Thumbnails are only split for the lines that are taken for a product."""
+    plan = tables.ShopTables(spark, odd).products._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Aggregate", 1)
+    assert "split(" in above and "split(" not in below
+
+
+def test_cart_lines_are_judged_without_lambda_functions(spark, odd):
+    """Lambda functions are evaluated outside generated code, which is slow over every line."""
+    carts = quarantine.landed_until(spark, odd)["carts"]
+    assert "exists(" not in quarantine.judged("carts", carts)._jdf.queryExecution().optimizedPlan().toString()
